@@ -58,3 +58,18 @@ def session_starts(df: DataFrame, gap_seconds: int, key: str = "user_id") -> Dat
     return out.withColumn("_session_start", F.coalesce("_open_in_day", "_carry_open")).drop(
         "_open", "_open_in_day", "_carry_open"
     )
+
+
+def previous_in_order(df: DataFrame, keys: list[str], chunk: str, order: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``order`` value strictly below the row's, within ``keys``.
+
+    Rows are ordered within (``keys``, ``chunk``) windows; values from earlier
+    chunks arrive through a one-row-per-chunk summary. ``chunk`` must be
+    non-decreasing in ``order``.
+    """
+    in_chunk = Window.partitionBy(*keys, chunk).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(*keys, chunk).agg(F.max(order).alias("_chunk_last"))
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(*keys, chunk, F.max("_chunk_last").over(before).alias("_carry"))
+    with_prev = df.withColumn("_in_chunk", F.max(order).over(in_chunk)).join(carry, [*keys, chunk], "left")
+    return with_prev.withColumn(out, F.coalesce("_in_chunk", "_carry")).drop("_in_chunk", "_carry")
