@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime
-import re
 
 import pandas as pd
 import pytest
 
 from cinelake.plans import feed, quality, reference_sql
 from tests.conftest import assert_same_rows, duck, rows_of
+from tests.feed_rules import py_decode
 
 SQL_CASES = {
     "unknown_movie_events": quality.unknown_movie_events,
@@ -30,42 +30,6 @@ def test_matches_reference_sql(spark, request, name, which):
     assert_same_rows(SQL_CASES[name](spark, folder), duck(folder, reference_sql(name)))
 
 
-_WS = " \t\n\x0b\f\r"
-_INT = re.compile(r"[+-]?[0-9]+")
-_TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
-
-
-def _int(field):
-    if field is None:
-        return None
-    text = field.strip(_WS)
-    if not _INT.fullmatch(text):
-        return None
-    value = int(text)
-    return value if -(2**31) <= value < 2**31 else None
-
-
-def _time(field):
-    if field is None:
-        return None
-    text = field.strip(_WS)
-    if not _TIME.fullmatch(text):
-        return None
-    try:
-        return datetime.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
-    except ValueError:
-        return None
-
-
-def py_decode(value):
-    """Plain-Python statement of the decoding rules, one record at a time."""
-    if value is None:
-        return (None,) * 5
-    parts = bytes(value).decode("utf-8", errors="replace").split(",")
-    parts += [None] * (5 - len(parts))
-    return (_int(parts[0]), _int(parts[1]), parts[2], _int(parts[3]), _time(parts[4]))
-
-
 def _feed(folder):
     return pd.read_parquet(f"{folder}/event_feed.parquet")
 
