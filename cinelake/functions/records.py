@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blanks trimmed around numeric and time fields (Java regex white space: space, \t, \n, \x0B, \f, \r).
-_TRIM = r"^\s+|\s+$"
+# Blanks trimmed around numeric and time fields: space, tab, line feed, vertical tab, form feed, carriage return.
+BLANKS = " \t\n\x0b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _trimmed(field: Column) -> Column:
-    return F.regexp_replace(field, _TRIM, "")
+    return F.btrim(field, F.lit(BLANKS))
 
 
 def parse_int(field: Column) -> Column:
@@ -30,14 +30,16 @@ def parse_int(field: Column) -> Column:
 def parse_utc_time(field: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` (blanks around allowed) as a valid UTC time, else NULL.
 
-    Built from the matched parts with ``try_make_timestamp`` in UTC, so the
-    result does not depend on the session time zone and impossible dates
-    (Feb 30, hour 25) give NULL.
+    The instant is built as epoch seconds from the parsed date and the clock
+    fields, so it does not depend on the session time zone; impossible dates
+    (Feb 30) and clock values (hour 24, second 60) give NULL.
     """
     text = _trimmed(field)
-    parts = [F.regexp_extract(text, _TIME, i).try_cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp(*parts, F.lit("UTC"))
-    return F.when(text.rlike(_TIME), made)
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    hour, minute, second = (F.substring(text, pos, 2).try_cast("int") for pos in (12, 15, 18))
+    valid = text.rlike(_TIME) & day.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
+    seconds = F.unix_date(day).cast("long") * 86400 + hour * 3600 + minute * 60 + second
+    return F.when(valid, F.timestamp_seconds(seconds))
 
 
 def decoded_text(value: Column) -> Column:
