@@ -18,8 +18,14 @@ DEDUPE_KEYS = ["user_id", "movie_id", "event_type", "event_payload"]
 
 
 def drop_null_keys(events: DataFrame, keys: Sequence[str] = ("user_id", "movie_id")) -> DataFrame:
-    """Keep rows whose ``keys`` are all non-NULL; nothing else is removed."""
-    return events.dropna(how="any", subset=list(keys))
+    """Keep rows whose ``keys`` are all non-NULL; nothing else is removed.
+
+    Written as ``IS NOT NULL`` filters so they reach the parquet scan as pushed filters.
+    """
+    cond = None
+    for key in keys:
+        cond = F.col(key).isNotNull() if cond is None else cond & F.col(key).isNotNull()
+    return events.filter(cond)
 
 
 def dedupe_events(events: DataFrame, keys: Sequence[str] = DEDUPE_KEYS, ts: str = "timestamp") -> DataFrame:

@@ -72,3 +72,13 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, output_mode: str = "
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Committed rows of a parquet sink folder."""
     return spark.read.schema(schema).parquet(path)
+
+
+def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block until any of ``queries`` ends, then stop the others (the job ends with its first query)."""
+    spark.streams.awaitAnyTermination()
+    for query in queries:
+        if query.isActive:
+            query.stop()
+    spark.streams.resetTerminated()
+    await_all(queries)

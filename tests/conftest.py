@@ -71,7 +71,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -87,14 +87,39 @@ def _norm_value(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+class RowList(list):
+    """Sorted rows that compare equal when every float agrees to 1e-9 (summation order varies)."""
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, list) and len(self) == len(other) and all(same_row(a, b) for a, b in zip(self, other))
+
+    __hash__ = None
+
+
+def rows_of(pdf: pd.DataFrame) -> RowList:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm_value(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return RowList(sorted(out, key=_sort_key))
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0)) for x in row)
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
-def spark_rows(df: DataFrame) -> list[tuple]:
+def spark_rows(df: DataFrame) -> RowList:
     return rows_of(df.toPandas())
 
 
@@ -104,4 +129,4 @@ def assert_same_rows(df: DataFrame, expected: pd.DataFrame) -> None:
     a, b = rows_of(got), rows_of(expected)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert same_row(x, y), (x, y)
