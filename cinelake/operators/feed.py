@@ -94,3 +94,30 @@ def late_feed_events(feed: DataFrame, delay_seconds: int = 20, chunk_seconds: in
         .filter(F.col("timestamp") <= F.col("watermark"))
         .select("record_partition", "record_offset", "user_id", "movie_id", "event_type", "timestamp", "watermark")
     )
+
+
+def feed_events_missing_from_history(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Decoded feed events (user, movie and time present) with no equal row in the history.
+
+    Rows are equal when user, movie, exact type, payload and time all match,
+    NULL matching NULL. A sort-merge anti join on all five fields: the keys
+    spread well even when one movie or user is hot.
+    """
+    decoded = decode_feed(feed).filter(
+        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    known = history.select(
+        F.col("user_id").alias("h_user"),
+        F.col("movie_id").alias("h_movie"),
+        F.col("event_type").alias("h_type"),
+        F.col("event_payload").cast("float").alias("h_payload"),
+        F.col("timestamp").alias("h_ts"),
+    ).distinct()
+    cond = (
+        (F.col("user_id") == F.col("h_user"))
+        & (F.col("movie_id") == F.col("h_movie"))
+        & F.col("event_type").eqNullSafe(F.col("h_type"))
+        & F.col("event_payload").cast("float").eqNullSafe(F.col("h_payload"))
+        & (F.col("timestamp") == F.col("h_ts"))
+    )
+    return decoded.join(known, cond, "left_anti")

@@ -212,3 +212,16 @@ def approx_heavy_hitter_movies(
 def event_sample(events: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``."""
     return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Completion thresholds (percent watched) reported by the watch funnel.
+FUNNEL_STEPS = (25, 50, 75, 90)
+
+
+def watch_completion_funnel(events: DataFrame, steps: tuple[int, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Per movie: usable watches and the share reaching each completion threshold."""
+    watches = valid_watches(events)
+    return watches.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("watches"),
+        *[F.avg(F.when(F.col("watched") >= F.lit(float(s)), 1.0).otherwise(0.0)).alias(f"reached_{s}") for s in steps],
+    )

@@ -122,3 +122,8 @@ def approx_heavy_hitter_movies(spark: SparkSession, folder: str) -> DataFrame:
 def event_sample(spark: SparkSession, folder: str) -> DataFrame:
     """One-percent Bernoulli sample of the history."""
     return ratings.event_sample(read_events(spark, folder))
+
+
+def watch_completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each movie's watches reaching 25, 50, 75 and 90 percent."""
+    return ratings.watch_completion_funnel(read_events(spark, folder))

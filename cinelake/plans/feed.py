@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.operators import feed as ops
 from cinelake.session import new_run_dir
 from cinelake.sinks.tables import read_table, replace_table
-from cinelake.sources.tables import read_feed
+from cinelake.sources.tables import read_events, read_feed
 
 
 def decode_feed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,8 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_run_dir(spark, "late-events")
     replace_table(ops.late_feed_events(read_feed(spark, folder)), warehouse, "late_events")
     return read_table(spark, warehouse, "late_events")
+
+
+def feed_history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed events that the event history does not hold, evidence of appends still missing or lost."""
+    return ops.feed_events_missing_from_history(read_feed(spark, folder), read_events(spark, folder))

@@ -147,3 +147,19 @@ def watch_then_rate(events: DataFrame, within: str = "1 hour", delay: str = DEFA
     return watches.join(rates, cond, "inner").select(
         "user_id", "movie_id", "watch_ts", "watch_payload", "rate_ts", "rating"
     )
+
+
+def drop_retries(records: DataFrame, retry_window: str = "1 minute") -> DataFrame:
+    """Drop producer retries from a live record stream: one record per distinct value.
+
+    Retries repeat a value within seconds, so each value is remembered for
+    ``retry_window`` of broker time and then forgotten, keeping state bounded.
+    Within one micro-batch the surviving copy is whichever Spark meets first;
+    the batch form (:func:`cinelake.operators.feed.first_record_per_value`)
+    keeps the earliest in feed order.
+    """
+    return (
+        records.filter(F.col("value").isNotNull())
+        .withWatermark("broker_ts", retry_window)
+        .dropDuplicatesWithinWatermark(["value"])
+    )

@@ -27,6 +27,7 @@ CASES = [
     "score_vs_rating_correlation",
     "year_language_cube",
     "rollup_type_averages",
+    "watch_completion_funnel",
 ]
 
 

@@ -106,3 +106,24 @@ def test_late_events_match_sequential_scan(spark, request, which):
         latest = ts if latest is None else max(latest, ts)
     got = rows_of(feed.stream_late_events(spark, folder).toPandas())
     assert got == rows_of(pd.DataFrame(expected, columns=range(7)))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reconciliation_matches_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    raw = _feed(folder)
+    history = pd.read_parquet(f"{folder}/movie_events.parquet").astype(object)
+    keys = set()
+    for u, m, t, p, ts in history.itertuples(index=False):
+        when = None if ts is None or ts is pd.NaT else ts.tz_convert("UTC").tz_localize(None).to_pydatetime()
+        pay = None if p is None or pd.isna(p) else float(p)
+        keys.add((None if pd.isna(u) else int(u), None if pd.isna(m) else int(m), t, pay, when))
+    expected = []
+    for p, o, v in zip(raw.record_partition, raw.record_offset, raw.value):
+        u, m, t, pay, ts = py_decode(v)
+        if u is None or m is None or ts is None:
+            continue
+        if (u, m, t, None if pay is None else float(pay), ts) not in keys:
+            expected.append((p, o, u, m, t, pay, ts))
+    got = rows_of(feed.feed_history_reconciliation(spark, folder).toPandas())
+    assert got == rows_of(pd.DataFrame(expected, columns=range(7)))

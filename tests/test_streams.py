@@ -144,3 +144,72 @@ def test_stream_tables_and_job(spark, folder):
     assert counts["usergrouped_stream"] == len(users)
     assert counts["alljoined_stream"] == enriched.count()
     assert counts["moviegrouped_stream"] == streams.stream_movie_averages_table(spark, folder).count()
+
+
+def test_three_batch_golden_stream(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cinelake.plans.stream_job import read_stream_table, run_stream_job
+    from cinelake.session import new_run_dir
+    from cinelake.streaming.sources import record_file_stream
+
+    # Made-up feed lines, one file per micro-batch.
+    batches = [
+        ["1,1,watch,10,2024-01-01 00:00:00", "1,1,watch,20,2024-01-01 00:00:00", "2,1,rate,5,2024-01-01 00:00:10",
+         "3,2,rate,,2024-01-01 00:00:30", ",1,rate,9,2024-01-01 00:05:00", "9,1,rate,1,not-a-time"],
+        ["4,2,watch,3,2024-01-01 00:00:11", "5,99,watch,8,2024-01-01 00:01:00"],
+        ["1,1,watch,90,2024-01-01 00:00:00", "8,1,rate,2,2024-01-01 00:00:35", "5,1,watch,4,2024-01-01 00:01:01"],
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    offset = 0
+    for i, lines in enumerate(batches):
+        n = len(lines)
+        table = pa.table({
+            "record_partition": pa.array([0] * n, pa.int32()),
+            "record_offset": pa.array(range(offset, offset + n), pa.int64()),
+            "broker_ts": pa.array([pd.Timestamp("2024-01-01", tz="UTC")] * n, pa.timestamp("us", tz="UTC")),
+            "value": pa.array([x.encode() for x in lines], pa.binary()),
+        })
+        path = landing / f"batch-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+        offset += n
+    movies = spark.createDataFrame(
+        [(1, "Alpha", 1999, 7.1, "English"), (2, "Beta", 2005, 6.4, "Spanish"),
+         (3, "Beta", 2008, 8.0, "English"), (4, "Gamma", 2001, 7.5, "Spanish")],
+        "id int, name string, year int, score float, language string",
+    )
+    warehouse = new_run_dir(spark, "golden-stream")
+    records = record_file_stream(spark, str(landing), max_files_per_trigger=1)
+    run_stream_job(spark, records, movies, warehouse)
+    assert read_stream_table(spark, warehouse, "alljoined_stream").count() == 9
+
+    def t(second):
+        return datetime.datetime(2024, 1, 1, 0, 0, second)
+
+    users = sorted(tuple(r) for r in read_stream_table(spark, warehouse, "usergrouped_stream").collect())
+    assert users == [(1, "watch", 15, t(0)), (2, "rate", 5, t(10)), (3, "rate", None, t(30)),
+                     (4, "watch", 3, t(11)), (8, "rate", 2, t(35))]
+    movies_rows = sorted(tuple(r) for r in read_stream_table(spark, warehouse, "moviegrouped_stream").select(
+        "name", "event_type", "avg_payload", "year", "timestamp").collect())
+    assert movies_rows == [("Alpha", "rate", 2, 1999, t(35)), ("Alpha", "rate", 5, 1999, t(10)),
+                           ("Alpha", "watch", 15, 1999, t(0)), ("Beta", "rate", None, 2005, t(30)),
+                           ("Beta", "watch", 3, 2005, t(11))]
+
+
+def test_stream_retry_dedupe_keeps_one_record_per_value(spark, folder):
+    from cinelake.session import new_run_dir
+    from cinelake.streaming.queries import drop_retries
+    from cinelake.streaming.runner import read_files, run_to_files
+
+    run = new_run_dir(spark, "retries")
+    stream = drop_retries(streams.feed_records(spark, folder))
+    run_to_files(stream, f"{run}/out", f"{run}/ck")
+    got = read_files(spark, f"{run}/out", stream.schema).toPandas()
+    raw = pd.read_parquet(f"{folder}/event_feed.parquet")
+    assert got.value.map(bytes).is_unique
+    assert set(got.value.map(bytes)) == set(raw.value.dropna().map(bytes))
