@@ -4,8 +4,8 @@
 ``event_feed``, ``stored_user_averages``). Queries that write tables or keep
 streaming state do so in a fresh folder under the session's shared
 checkpoint folder. Where a query's result can be stated in SQL, the
-statement lives in ``cinelake/plans/sql/<query>.sql`` and serves as its
-reference in tests.
+statement lives in ``cinelake/plans/sql/<query>.sql``; tests compare the
+query with it.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement that states what query ``name`` returns."""
     return resources.files("cinelake.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all queries that have a reference statement."""
+def result_sql_names() -> list[str]:
+    """Names of all queries that have an SQL statement of their result."""
     folder = resources.files("cinelake.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

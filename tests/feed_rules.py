@@ -1,4 +1,4 @@
-"""Plain-Python statement of the feed decoding rules, used as a test reference."""
+"""Plain-Python statement of the feed decoding rules, used to check decoding."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Analytics queries against their reference SQL on the smallest and the odd tables."""
+"""Analytics queries against the SQL statements of their results on the smallest and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from cinelake.plans import analytics, reference_sql
+from cinelake.plans import analytics, result_sql
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -33,6 +33,6 @@ CASES = [
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    assert_same_rows(getattr(analytics, name)(spark, folder), duck(folder, reference_sql(name)))
+    assert_same_rows(getattr(analytics, name)(spark, folder), duck(folder, result_sql(name)))

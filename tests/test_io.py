@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from cinelake.operators.catalogue import by_id_buckets, by_id_ranges, range_index
-from cinelake.plans import history, io, overview, reference_sql, streams
+from cinelake.plans import history, io, overview, result_sql, streams
 from cinelake.session import new_run_dir
 from cinelake.sinks.tables import read_table
 from tests.conftest import duck, rows_of, spark_rows
@@ -71,7 +71,7 @@ def test_date_folder_counts(spark, request, which):
     expected = duck(
         folder,
         "SELECT CAST(timezone('UTC', \"timestamp\") AS DATE) AS event_date, count(*) AS rows "
-        f"FROM ({reference_sql('batch_enriched_events_table')}) GROUP BY ALL",
+        f"FROM ({result_sql('batch_enriched_events_table')}) GROUP BY ALL",
     )
     assert spark_rows(io.enriched_events_by_date_folder(spark, folder)) == rows_of(expected)
 
@@ -79,9 +79,9 @@ def test_date_folder_counts(spark, request, which):
 def test_result_table_counts(spark, small):
     counts = {r.table_name: r.row_count for r in overview.result_table_counts(spark, small).collect()}
     assert counts["movies"] == len(pd.read_parquet(f"{small}/movies.parquet"))
-    assert counts["alljoined_batch"] == len(duck(small, reference_sql("batch_enriched_events_table")))
-    assert counts["usergrouped_batch"] == len(duck(small, reference_sql("batch_user_averages_table")))
-    assert counts["moviegrouped_batch"] == len(duck(small, reference_sql("batch_movie_averages_table")))
+    assert counts["alljoined_batch"] == len(duck(small, result_sql("batch_enriched_events_table")))
+    assert counts["usergrouped_batch"] == len(duck(small, result_sql("batch_user_averages_table")))
+    assert counts["moviegrouped_batch"] == len(duck(small, result_sql("batch_movie_averages_table")))
     assert counts["usergrouped_stream"] == streams.stream_user_averages_table(spark, small).count()
     assert counts["alljoined_stream"] == streams.stream_enriched_events_table(spark, small).count()
     assert counts["moviegrouped_stream"] == streams.stream_movie_averages_table(spark, small).count()
@@ -92,9 +92,9 @@ def test_result_table_counts(spark, small):
 def test_batch_job_and_rerun(spark, request, which):
     folder = request.getfixturevalue(which)
     want = {
-        "alljoined_batch": len(duck(folder, reference_sql("batch_enriched_events_table"))),
-        "usergrouped_batch": len(duck(folder, reference_sql("batch_user_averages_table"))),
-        "moviegrouped_batch": len(duck(folder, reference_sql("batch_movie_averages_table"))),
+        "alljoined_batch": len(duck(folder, result_sql("batch_enriched_events_table"))),
+        "usergrouped_batch": len(duck(folder, result_sql("batch_user_averages_table"))),
+        "moviegrouped_batch": len(duck(folder, result_sql("batch_movie_averages_table"))),
     }
     assert {r.table_name: r.row_count for r in history.batch_job(spark, folder).collect()} == want
     assert {r.table_name: r.row_count for r in history.batch_job_rerun(spark, folder).collect()} == want

@@ -1,4 +1,4 @@
-"""Quality reports and feed operators against reference SQL and a plain-Python decoder."""
+"""Quality reports and feed operators against SQL statements of their results and a plain-Python decoder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime
 import pandas as pd
 import pytest
 
-from cinelake.plans import feed, quality, reference_sql
+from cinelake.plans import feed, quality, result_sql
 from tests.conftest import assert_same_rows, duck, rows_of
 from tests.feed_rules import py_decode
 
@@ -25,9 +25,9 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    assert_same_rows(SQL_CASES[name](spark, folder), duck(folder, reference_sql(name)))
+    assert_same_rows(SQL_CASES[name](spark, folder), duck(folder, result_sql(name)))
 
 
 def _feed(folder):
