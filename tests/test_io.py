@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 import pytest
 
@@ -98,3 +100,25 @@ def test_batch_job_and_rerun(spark, request, which):
     }
     assert {r.table_name: r.row_count for r in history.batch_job(spark, folder).collect()} == want
     assert {r.table_name: r.row_count for r in history.batch_job_rerun(spark, folder).collect()} == want
+
+
+def test_bucket_predicates_cover_every_key_once():
+    import re
+
+    from cinelake.sources.jdbc import bucket_predicates
+
+    def sql_mod(a, n):
+        # Remainder with the sign of the dividend, as relational MOD does.
+        return int(math.copysign(abs(a) % n, a)) if a else 0
+
+    for n in (1, 3, 4):
+        preds = bucket_predicates("id", n)
+        for key in [-9, -4, -1, 0, 1, 2, 5, 8, 13, None]:
+            hits = 0
+            for p in preds:
+                if key is None:
+                    hits += "IS NULL" in p
+                    continue
+                allowed = [int(x) for x in re.findall(r"-?\d+", p.split(" IN ")[1])] if " IN " in p else [0]
+                hits += sql_mod(key, n) in allowed
+            assert hits == 1, (n, key, preds)
