@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced towards this size at runtime; scan splits stay near it too.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Streaming state (per-second groups, sessions, latest ratings) can outgrow memory; keep it in RocksDB.
@@ -27,6 +30,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, floor: int = 200) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    Sized so an uncoalesced partition holds about ``target_bytes`` of input;
+    adaptive execution then merges the small ones. For 100 TB of history this
+    gives about 400,000, which keeps each reducer's share well inside executor
+    memory even before skew splitting.
+    """
+    return max(floor, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "cinelake", **conf: str) -> SparkSession:
     """Create (or get) a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
