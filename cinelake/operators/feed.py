@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.records import decode_fields
-from cinelake.operators.sequences import previous_in_order
+from cinelake.operators.sequences import prefix_max_before, previous_in_order
 
 # Offsets per ordering chunk when scanning a partition for gaps.
 OFFSET_CHUNK = 1 << 20
@@ -76,7 +76,7 @@ def late_feed_events(feed: DataFrame, delay_seconds: int = 20, chunk_seconds: in
     earlier records (ordered by broker time, partition, offset) minus
     ``delay_seconds``. Records are ordered within ``chunk_seconds`` slices of
     broker time; the latest event time of earlier slices comes from a
-    one-row-per-slice summary.
+    one-row-per-slice summary whose running maximum is itself taken in blocks.
     """
     rows = decode_feed(feed, keep=("record_partition", "record_offset", "broker_ts")).filter(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("timestamp").isNotNull()
@@ -84,8 +84,7 @@ def late_feed_events(feed: DataFrame, delay_seconds: int = 20, chunk_seconds: in
     rows = rows.withColumn("_slice", F.floor(F.unix_micros("broker_ts") / F.lit(chunk_seconds * 1_000_000)))
     in_slice = Window.partitionBy("_slice").orderBy(*FEED_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select("_slice", F.max("_slice_max").over(earlier).alias("_carry"))
+    carry = prefix_max_before(slices, "_slice", "_slice_max", "_carry").select("_slice", "_carry")
     seen = rows.withColumn("_in_slice", F.max("timestamp").over(in_slice)).join(carry, "_slice", "left")
     latest = F.greatest("_in_slice", "_carry")
     watermark = latest - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")

@@ -73,3 +73,24 @@ def previous_in_order(df: DataFrame, keys: list[str], chunk: str, order: str, ou
     carry = chunks.select(*keys, chunk, F.max("_chunk_last").over(before).alias("_carry"))
     with_prev = df.withColumn("_in_chunk", F.max(order).over(in_chunk)).join(carry, [*keys, chunk], "left")
     return with_prev.withColumn(out, F.coalesce("_in_chunk", "_carry")).drop("_in_chunk", "_carry")
+
+
+def prefix_max_before(summary: DataFrame, order: str, value: str, out: str, block: int = 1024) -> DataFrame:
+    """Add ``out``: the largest ``value`` over rows with a smaller ``order`` (NULL for the first).
+
+    For summaries ordered along one global axis (such as time slices). Rows
+    are ordered within blocks of ``block`` consecutive ``order`` values; only
+    one row per block takes part in the global step, so no single task ever
+    orders more than the number of blocks.
+    """
+    keyed = summary.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    within = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = keyed.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select("_block", F.max("_block_max").over(earlier).alias("_before_block"))
+    return (
+        keyed.withColumn("_in_block", F.max(value).over(within))
+        .join(carry, "_block", "left")
+        .withColumn(out, F.greatest("_in_block", "_before_block"))
+        .drop("_block", "_in_block", "_before_block")
+    )

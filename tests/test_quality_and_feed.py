@@ -127,3 +127,17 @@ def test_reconciliation_matches_plain_python(spark, request, which):
             expected.append((p, o, u, m, t, pay, ts))
     got = rows_of(feed.feed_history_reconciliation(spark, folder).toPandas())
     assert got == rows_of(pd.DataFrame(expected, columns=range(7)))
+
+
+def test_prefix_max_before_small_blocks(spark):
+    from cinelake.operators.sequences import prefix_max_before
+
+    # Made-up summary rows spread over several blocks, out of order.
+    rows = [(7, 3.0), (0, 5.0), (3, 1.0), (1, None), (12, 9.0), (8, 2.0), (5, 6.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: r.p for r in prefix_max_before(df, "k", "v", "p", block=4).collect()}
+    best, want = None, {}
+    for k, v in sorted(rows):
+        want[k] = best
+        best = v if best is None else (best if v is None else max(best, v))
+    assert got == want
