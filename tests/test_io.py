@@ -122,3 +122,15 @@ def test_bucket_predicates_cover_every_key_once():
                 allowed = [int(x) for x in re.findall(r"-?\d+", p.split(" IN ")[1])] if " IN " in p else [0]
                 hits += sql_mod(key, n) in allowed
             assert hits == 1, (n, key, preds)
+
+
+def test_batch_job_replaces_with_empty_history(spark, small):
+    from cinelake.plans.batch_job import run_batch_job
+    from cinelake.sources.tables import read_events, read_movies
+
+    warehouse = new_run_dir(spark, "empty-history")
+    events, movies = read_events(spark, small), read_movies(spark, small)
+    full = {r.table_name: r.row_count for r in run_batch_job(spark, events, movies, warehouse).collect()}
+    assert all(n > 0 for n in full.values())
+    empty = {r.table_name: r.row_count for r in run_batch_job(spark, events.limit(0), movies, warehouse).collect()}
+    assert empty == {"alljoined_batch": 0, "usergrouped_batch": 0, "moviegrouped_batch": 0}
