@@ -41,25 +41,6 @@ def previous_second(df: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
-def session_starts(df: DataFrame, gap_seconds: int, key: str = "user_id") -> DataFrame:
-    """Add ``_session_start`` (epoch seconds) to rows carrying ``_prev_sec``.
-
-    A row opens a session when the key has no earlier second or the previous
-    one is ``gap_seconds`` or more before it; a row belongs to the latest
-    session opened at or before its second.
-    """
-    opens = F.col("_prev_sec").isNull() | ((F.col(_SEC) - F.col("_prev_sec")) >= F.lit(gap_seconds))
-    flagged = df.withColumn("_open", F.when(opens, F.col(_SEC)))
-    upto = Window.partitionBy(key, _DAY).orderBy(_SEC).rangeBetween(Window.unboundedPreceding, 0)
-    days = flagged.groupBy(key, _DAY).agg(F.max("_open").alias("_day_open"))
-    before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    carry = days.select(key, _DAY, F.max("_day_open").over(before).alias("_carry_open"))
-    out = flagged.withColumn("_open_in_day", F.max("_open").over(upto)).join(carry, [key, _DAY], "left")
-    return out.withColumn("_session_start", F.coalesce("_open_in_day", "_carry_open")).drop(
-        "_open", "_open_in_day", "_carry_open"
-    )
-
-
 def previous_in_order(df: DataFrame, keys: list[str], chunk: str, order: str, out: str) -> DataFrame:
     """Add ``out``: the largest ``order`` value strictly below the row's, within ``keys``.
 
@@ -94,3 +75,37 @@ def prefix_max_before(summary: DataFrame, order: str, value: str, out: str, bloc
         .withColumn(out, F.greatest("_in_block", "_before_block"))
         .drop("_block", "_in_block", "_before_block")
     )
+
+
+def sessionize(df: DataFrame, gap_seconds: int, key: str = "user_id") -> DataFrame:
+    """Add ``_session_start`` (epoch seconds) to rows carrying :func:`with_chunk` columns, in one carry pass.
+
+    Within each (key, day) chunk a row opens a session when the previous
+    second in the chunk is ``gap_seconds`` or more before it. Whether a
+    chunk's first second opens one, and which session is still open when a
+    chunk begins, follow from a single one-row-per-chunk summary (first and
+    last second, last in-chunk opening) scanned in day order per key.
+    """
+    in_chunk_before = Window.partitionBy(key, _DAY).orderBy(_SEC).rangeBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local_prev", F.max(_SEC).over(in_chunk_before))
+    local = local.withColumn(
+        "_local_open",
+        F.when(F.col("_local_prev").isNotNull() & (F.col(_SEC) - F.col("_local_prev") >= F.lit(gap_seconds)), F.col(_SEC)),
+    )
+    days = local.groupBy(key, _DAY).agg(
+        F.min(_SEC).alias("_first"), F.max(_SEC).alias("_last"), F.max("_local_open").alias("_last_local_open")
+    )
+    earlier = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prev_last", F.max("_last").over(earlier))
+    first_opens = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= F.lit(gap_seconds))
+    days = days.withColumn("_first_open", F.when(first_opens, F.col("_first"))).withColumn(
+        "_day_open", F.coalesce("_last_local_open", "_first_open")
+    )
+    days = days.withColumn("_carry_open", F.max("_day_open").over(earlier)).select(
+        key, _DAY, "_first_open", "_carry_open"
+    )
+    joined = local.join(days, [key, _DAY], "left")
+    opens_here = F.coalesce("_local_open", F.when(F.col("_local_prev").isNull(), F.col("_first_open")))
+    upto = Window.partitionBy(key, _DAY).orderBy(_SEC).rangeBetween(Window.unboundedPreceding, 0)
+    started = joined.withColumn("_session_start", F.coalesce(F.max(opens_here).over(upto), F.col("_carry_open")))
+    return started.drop("_local_prev", "_local_open", "_first_open", "_carry_open")

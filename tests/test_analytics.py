@@ -36,3 +36,41 @@ CASES = [
 def test_matches_result_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(analytics, name)(spark, folder), duck(folder, result_sql(name)))
+
+
+def test_sessions_cross_midnight_and_exact_gaps(spark):
+    import datetime
+    import random
+
+    from cinelake.operators.activity import user_sessions
+
+    # Made-up activity: dense bursts across midnight, exact 30-minute gaps, a session spanning whole days.
+    rng = random.Random(5)
+    base = datetime.datetime(2024, 3, 1, 22, 0, 0)
+    rows = []
+    for user in (1, 2, 3):
+        t = base
+        for _ in range(400):
+            step = rng.choice([0, 1, 59, 600, 1799, 1800, 1801, 7200, 86400])
+            t = t + datetime.timedelta(seconds=step)
+            rows.append((user, rng.choice([10, 11, None]), t))
+    for k in range(3 * 24 * 2):
+        rows.append((4, 12, base + datetime.timedelta(minutes=29 * k)))
+    df = spark.createDataFrame(rows, "user_id int, movie_id int, timestamp timestamp")
+    got = sorted(tuple(r) for r in user_sessions(df).collect())
+    want = []
+    gap = datetime.timedelta(minutes=30)
+    for user in sorted({r[0] for r in rows}):
+        mine = sorted((r for r in rows if r[0] == user), key=lambda r: r[2])
+        start, last, movies, n = None, None, set(), 0
+        for _, movie, t in mine:
+            if last is not None and t - last >= gap:
+                want.append((user, start, last + gap, n, len(movies)))
+                start, movies, n = None, set(), 0
+            if start is None:
+                start = t
+            last, n = t, n + 1
+            if movie is not None:
+                movies.add(movie)
+        want.append((user, start, last + gap, n, len(movies)))
+    assert got == sorted(want)
