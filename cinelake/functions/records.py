@@ -64,15 +64,30 @@ def format_payload(payload: Column) -> Column:
     return F.regexp_replace(payload.cast("string"), r"\.0$", "")
 
 
+def format_utc_time(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a timestamp in UTC, whatever the session time zone."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+
+    def two(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
+
+    clock = F.concat_ws(
+        ":", two(F.floor(of_day / 3600)), two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)), two(F.pmod(of_day, F.lit(60)))
+    )
+    return F.when(ts.isNotNull(), F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), clock))
+
+
 def encode_value(
     user_id: Column, movie_id: Column, event_type: Column, payload: Column, ts: Column
 ) -> Column:
-    """The UTF-8 message value of one event; only NULL fields are blanked. Needs a UTC session."""
+    """The UTF-8 message value of one event; only NULL fields are blanked."""
     fields = [
         user_id.cast("string"),
         movie_id.cast("string"),
         event_type,
         format_payload(payload),
-        F.date_format(ts, TIME_FORMAT),
+        format_utc_time(ts),
     ]
     return F.encode(F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields]), "UTF-8")

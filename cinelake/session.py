@@ -51,13 +51,6 @@ def build_session(master: str | None = None, app_name: str = "cinelake", **conf:
     return builder.getOrCreate()
 
 
-def require_utc(spark: SparkSession) -> None:
-    """Text timestamps are read and written as UTC wall-clock times."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"session time zone must be UTC, got {tz!r}")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables, checkpoints and stream state.
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.records import TIME_FORMAT, format_payload
-from cinelake.session import require_utc
+from cinelake.functions.records import format_payload, format_utc_time
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -31,13 +30,12 @@ def history_text(events: DataFrame) -> DataFrame:
         F.col("movie_id").cast("string").alias("movie_id"),
         F.col("event_type"),
         format_payload(F.col("event_payload")).alias("event_payload"),
-        F.date_format("timestamp", TIME_FORMAT).alias("timestamp"),
+        format_utc_time(F.col("timestamp")).alias("timestamp"),
     )
 
 
 def append_history_csv(events: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Append ``events`` to a history folder as new text files."""
-    require_utc(events.sparkSession)
     writer = history_text(events).write.mode("append").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.records import encode_value
-from cinelake.session import require_utc
 
 
 def history_records(events: DataFrame) -> DataFrame:
     """One record per event: NULL key and the encoded value."""
-    require_utc(events.sparkSession)
     value = encode_value(
         F.col("user_id"), F.col("movie_id"), F.col("event_type"), F.col("event_payload"), F.col("timestamp")
     )

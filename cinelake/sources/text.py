@@ -13,21 +13,20 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.functions.records import TIME_FORMAT
 from cinelake.schemas import EVENT_SCHEMA
-from cinelake.session import require_utc
 
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "mode": "PERMISSIVE",
     "timestampFormat": TIME_FORMAT,
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read history text files (a file, folder or glob) with the declared schema."""
-    require_utc(spark)
+    """Read history text files (a file, folder or glob) with the declared schema; times are UTC."""
     return spark.read.schema(EVENT_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
 
@@ -40,7 +39,6 @@ def history_csv_stream(
     long ``maxFileAge`` keeps that memory from being aged out, so a file that
     is touched or copied back under the same name is not read again.
     """
-    require_utc(spark)
     reader: DataStreamReader = spark.readStream.schema(EVENT_SCHEMA).options(**CSV_OPTIONS).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
