@@ -225,3 +225,33 @@ def watch_completion_funnel(events: DataFrame, steps: tuple[int, ...] = FUNNEL_S
         F.count(F.lit(1)).alias("watches"),
         *[F.avg(F.when(F.col("watched") >= F.lit(float(s)), 1.0).otherwise(0.0)).alias(f"reached_{s}") for s in steps],
     )
+
+
+def user_rating_drift(events: DataFrame) -> DataFrame:
+    """Per user with ratings at two or more distinct times: mean rating before and after the midpoint.
+
+    The midpoint lies halfway between the user's first and last usable rating
+    time; ``drift`` is the later mean minus the earlier one. The user's time
+    span is an aggregate joined back on user id, so a heavy user's ratings
+    stay spread over many tasks.
+    """
+    ratings = valid_ratings(events).withColumn("_sec", F.unix_micros("timestamp"))
+    spans = (
+        ratings.groupBy("user_id")
+        .agg(F.min("_sec").alias("_first"), F.max("_sec").alias("_last"))
+        .filter(F.col("_first") < F.col("_last"))
+        .withColumn("_mid", (F.col("_first") + F.col("_last")) / 2)
+    )
+    early = F.col("_sec") < F.col("_mid")
+    return (
+        ratings.join(spans, "user_id")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.count(F.when(early, 1)).alias("early_ratings"),
+            F.avg(F.when(early, F.col("rating"))).alias("early_mean"),
+            F.count(F.when(~early, 1)).alias("late_ratings"),
+            F.avg(F.when(~early, F.col("rating"))).alias("late_mean"),
+        )
+        .withColumn("drift", F.col("late_mean") - F.col("early_mean"))
+    )

@@ -127,3 +127,8 @@ def event_sample(spark: SparkSession, folder: str) -> DataFrame:
 def watch_completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each movie's watches reaching 25, 50, 75 and 90 percent."""
     return ratings.watch_completion_funnel(read_events(spark, folder))
+
+
+def user_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each user's mean rating between the first and second half of their rating span."""
+    return ratings.user_rating_drift(read_events(spark, folder))

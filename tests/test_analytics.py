@@ -28,6 +28,7 @@ CASES = [
     "year_language_cube",
     "rollup_type_averages",
     "watch_completion_funnel",
+    "user_rating_drift",
 ]
 
 
