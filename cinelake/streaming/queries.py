@@ -8,7 +8,7 @@ without a watermark emit updates and keep state per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.checks import RATE, WATCH
@@ -112,12 +112,20 @@ def current_ratings(updates: DataFrame) -> DataFrame:
     )
 
 
-def watch_then_rate(events: DataFrame, within: str = "1 hour", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each rating paired with the same user's watches of that movie in the ``within`` before it.
+def watch_then_rate(events: DataFrame, within_seconds: int = 3600, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Each rating paired with the same user's watches of that movie in the ``within_seconds`` before it.
 
     A stream-stream inner join; both sides carry the watermark, so join state
-    is dropped once no later row can still match it.
+    is dropped once no later row can still match it. The equi-join key adds a
+    time bucket of ``within_seconds``: a rating joins in its own bucket, and
+    each watch is offered to its own bucket and the next, which covers every
+    rating up to ``within_seconds`` later exactly once. A single busy user
+    and movie is thereby split by time instead of landing in one task.
     """
+
+    def bucket_of(ts: Column) -> Column:
+        return F.floor(F.unix_seconds(ts) / F.lit(within_seconds))
+
     watches = (
         events.filter(F.col("event_type") == F.lit(WATCH))
         .select(
@@ -126,6 +134,7 @@ def watch_then_rate(events: DataFrame, within: str = "1 hour", delay: str = DEFA
             F.col("timestamp").alias("watch_ts"),
             F.col("event_payload").alias("watch_payload"),
         )
+        .withColumn("w_bucket", F.explode(F.array(bucket_of(F.col("watch_ts")), bucket_of(F.col("watch_ts")) + 1)))
         .withWatermark("watch_ts", delay)
     )
     rates = (
@@ -136,13 +145,15 @@ def watch_then_rate(events: DataFrame, within: str = "1 hour", delay: str = DEFA
             F.col("timestamp").alias("rate_ts"),
             F.col("event_payload").alias("rating"),
         )
+        .withColumn("r_bucket", bucket_of(F.col("rate_ts")))
         .withWatermark("rate_ts", delay)
     )
     cond = (
         (F.col("w_user") == F.col("user_id"))
         & (F.col("w_movie") == F.col("movie_id"))
+        & (F.col("w_bucket") == F.col("r_bucket"))
         & (F.col("rate_ts") >= F.col("watch_ts"))
-        & (F.col("rate_ts") <= F.col("watch_ts") + F.expr(f"INTERVAL {within}"))
+        & (F.col("rate_ts") <= F.col("watch_ts") + F.expr(f"INTERVAL {int(within_seconds)} SECONDS"))
     )
     return watches.join(rates, cond, "inner").select(
         "user_id", "movie_id", "watch_ts", "watch_payload", "rate_ts", "rating"

@@ -213,3 +213,27 @@ def test_stream_retry_dedupe_keeps_one_record_per_value(spark, folder):
     raw = pd.read_parquet(f"{folder}/event_feed.parquet")
     assert got.value.map(bytes).is_unique
     assert set(got.value.map(bytes)) == set(raw.value.dropna().map(bytes))
+
+
+def test_watch_then_rate_bucket_edges(spark):
+    from cinelake.streaming.queries import watch_then_rate
+
+    # Made-up watches and ratings straddling hour buckets and the one-hour limit.
+    base = datetime.datetime(2024, 1, 1)
+
+    def sec(seconds):
+        return base + datetime.timedelta(seconds=seconds)
+
+    rows = [
+        (1, 7, "watch", 50, sec(3599)), (1, 7, "rate", 8, sec(7199)), (1, 7, "rate", 9, sec(7200)),
+        (1, 7, "watch", 60, sec(0)), (1, 7, "rate", 5, sec(3600)), (1, 7, "rate", 4, sec(0)),
+        (2, 7, "watch", 10, sec(100)), (2, 7, "watch", 10, sec(100)), (2, 7, "rate", 3, sec(3700)),
+    ]
+    df = spark.createDataFrame(rows, "user_id int, movie_id int, event_type string, event_payload int, timestamp timestamp")
+    got = sorted(tuple(r) for r in watch_then_rate(df).collect())
+    want = sorted(
+        (w[0], w[1], w[4], w[3], r[4], r[3])
+        for w in rows if w[2] == "watch"
+        for r in rows if r[2] == "rate" and r[:2] == w[:2] and w[4] <= r[4] <= w[4] + datetime.timedelta(hours=1)
+    )
+    assert got == want
