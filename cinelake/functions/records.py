@@ -7,7 +7,9 @@ replaced, and a field that does not parse becomes NULL (with ANSI mode on).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Blanks trimmed around numeric and time fields: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -91,3 +93,21 @@ def encode_value(
         format_utc_time(ts),
     ]
     return F.encode(F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields]), "UTF-8")
+
+
+def with_decode_metrics(decoded: DataFrame, label: str = "feed_decode") -> DataFrame:
+    """Attach per-run decode metrics (records, and how many user ids, movie ids, payloads and times parsed).
+
+    The metrics surface through Spark's observation API (query listeners, or
+    ``observedMetrics`` in streaming progress). The observation point also
+    keeps Catalyst from pushing filters on decoded fields below the decoding,
+    where every condition would split and parse the text again.
+    """
+    return decoded.observe(
+        f"{label}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("records"),
+        F.count("user_id").alias("user_ids"),
+        F.count("movie_id").alias("movie_ids"),
+        F.count("event_payload").alias("payloads"),
+        F.count("timestamp").alias("times"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.records import decode_fields
+from cinelake.functions.records import decode_fields, with_decode_metrics
 from cinelake.operators.sequences import prefix_max_before, previous_in_order
 
 # Offsets per ordering chunk when scanning a partition for gaps.
@@ -21,7 +21,7 @@ FEED_ORDER = ["broker_ts", "record_partition", "record_offset"]
 
 def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ("record_partition", "record_offset")) -> DataFrame:
     """Every record's five typed event fields (``keep`` columns first); never fails."""
-    return feed.select(*keep, *decode_fields(F.col("value")))
+    return with_decode_metrics(feed.select(*keep, *decode_fields(F.col("value"))))
 
 
 def feed_offset_gaps(feed: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.records import decode_fields
+from cinelake.functions.records import decode_fields, with_decode_metrics
 from cinelake.schemas import EVENT_SCHEMA, FEED_RECORD_SCHEMA
 
 
@@ -65,7 +65,8 @@ def event_file_stream(spark: SparkSession, folder: str, pattern: str = "*.parque
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Record keys, broker time and the five decoded event fields of each record."""
-    return records.select("record_partition", "record_offset", "broker_ts", *decode_fields(F.col("value")))
+    decoded = records.select("record_partition", "record_offset", "broker_ts", *decode_fields(F.col("value")))
+    return with_decode_metrics(decoded, "feed_stream_decode")
 
 
 def keyed(events: DataFrame) -> DataFrame:
