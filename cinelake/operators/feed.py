@@ -69,7 +69,9 @@ def first_record_per_value(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_feed_events(feed: DataFrame, delay_seconds: int = 20, chunk_seconds: int = 60) -> DataFrame:
+def late_feed_events(
+    feed: DataFrame, delay_seconds: int = 20, chunk_seconds: int = 60, summary_block: int = 1024
+) -> DataFrame:
     """Decoded events at or behind the watermark of the records before them in feed order.
 
     The watermark of a record is the latest event time among strictly
@@ -84,7 +86,7 @@ def late_feed_events(feed: DataFrame, delay_seconds: int = 20, chunk_seconds: in
     rows = rows.withColumn("_slice", F.floor(F.unix_micros("broker_ts") / F.lit(chunk_seconds * 1_000_000)))
     in_slice = Window.partitionBy("_slice").orderBy(*FEED_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
-    carry = prefix_max_before(slices, "_slice", "_slice_max", "_carry").select("_slice", "_carry")
+    carry = prefix_max_before(slices, "_slice", "_slice_max", "_carry", summary_block).select("_slice", "_carry")
     seen = rows.withColumn("_in_slice", F.max("timestamp").over(in_slice)).join(carry, "_slice", "left")
     latest = F.greatest("_in_slice", "_carry")
     watermark = latest - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")

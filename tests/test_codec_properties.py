@@ -80,3 +80,49 @@ def test_gaps_and_sessions_match_a_sequential_scan(spark, rows):
         want_sessions.append((user, start + first, start + last + 1800, n, len(movies)))
     assert gaps == sorted(want_gaps)
     assert sessions == sorted(want_sessions)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60)), min_size=1, max_size=40, unique=True), st.integers(1, 7))
+def test_offset_gaps_across_small_chunks(spark, offsets, chunk):
+    from cinelake.operators.feed import feed_offset_gaps
+
+    df = spark.createDataFrame(offsets, "record_partition int, record_offset long")
+    got = sorted(tuple(r) for r in feed_offset_gaps(df, chunk=chunk).collect())
+    want = []
+    for p in {p for p, _ in offsets}:
+        present = sorted(o for q, o in offsets if q == p)
+        want += [(p, a + 1, b - 1, b - a - 1) for a, b in zip(present, present[1:]) if b - a > 1]
+    assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 1), st.integers(0, 300), st.integers(0, 400)), min_size=1, max_size=40),
+    st.integers(1, 30),
+    st.integers(1, 4),
+)
+def test_late_events_across_small_slices(spark, records, chunk_seconds, block):
+    from cinelake.operators.feed import late_feed_events
+
+    base = datetime.datetime(2024, 3, 27, tzinfo=datetime.timezone.utc)
+    rows, order = [], []
+    for i, (partition, broker, event) in enumerate(records):
+        when = base + datetime.timedelta(seconds=event)
+        # Made-up feed records whose values decode to complete events.
+        value = f"1,2,rate,5,{when.strftime('%Y-%m-%d %H:%M:%S')}".encode()
+        rows.append((partition, i, base + datetime.timedelta(seconds=broker), value))
+        order.append((broker, partition, i, event))
+    df = spark.createDataFrame(rows, "record_partition int, record_offset long, broker_ts timestamp, value binary")
+    got = sorted(
+        (r.record_partition, r.record_offset, int(r.w))
+        for r in late_feed_events(df, chunk_seconds=chunk_seconds, summary_block=block).select(
+            "record_partition", "record_offset", F.unix_seconds("watermark").alias("w")
+        ).collect()
+    )
+    want, latest = [], None
+    for _, partition, offset, event in sorted(order):
+        if latest is not None and event <= latest - 20:
+            want.append((partition, offset, int(base.timestamp()) + latest - 20))
+        latest = event if latest is None else max(latest, event)
+    assert got == sorted(want)
