@@ -1,7 +1,7 @@
 """Run a job from the command line.
 
-    spark-submit --py-files cinelake.zip -m cinelake batch_job <tables folder>
-    python -m cinelake <query name> <tables folder> [--show N]
+    spark-submit --py-files cinelake.zip cinelake/__main__.py batch_job <tables folder>
+    python -m cinelake <job name> <tables folder> [--show N]
 
 The query's result is written as parquet under the session's shared
 checkpoint folder (or shown), and its location printed.
