@@ -122,3 +122,27 @@ def feed_events_missing_from_history(feed: DataFrame, history: DataFrame) -> Dat
         & (F.col("timestamp") == F.col("h_ts"))
     )
     return decoded.join(known, cond, "left_anti")
+
+
+# Feed record problems in the order they are tested; a record gets the first that applies.
+FEED_PROBLEMS = ("null_value", "bad_user_id", "bad_movie_id", "bad_timestamp")
+
+
+def feed_quarantine(feed: DataFrame) -> DataFrame:
+    """Feed records the streaming job cannot use, with the first problem each has.
+
+    A record is unusable when its value is NULL or its user id, movie id or
+    time does not decode; the payload and type may be missing without that.
+    """
+    decoded = decode_feed(feed, keep=("record_partition", "record_offset", "broker_ts", "value"))
+    problem = (
+        F.when(F.col("value").isNull(), FEED_PROBLEMS[0])
+        .when(F.col("user_id").isNull(), FEED_PROBLEMS[1])
+        .when(F.col("movie_id").isNull(), FEED_PROBLEMS[2])
+        .when(F.col("timestamp").isNull(), FEED_PROBLEMS[3])
+    )
+    return (
+        decoded.withColumn("problem", problem)
+        .filter(F.col("problem").isNotNull())
+        .select("record_partition", "record_offset", "broker_ts", "problem")
+    )

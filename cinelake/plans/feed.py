@@ -40,3 +40,8 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
 def feed_history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Feed events that the event history does not hold, evidence of appends still missing or lost."""
     return ops.feed_events_missing_from_history(read_feed(spark, folder), read_events(spark, folder))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records that cannot be used (no value, or user, movie or time undecodable) and why."""
+    return ops.feed_quarantine(read_feed(spark, folder))

@@ -141,3 +141,18 @@ def test_prefix_max_before_small_blocks(spark):
         want[k] = best
         best = v if best is None else (best if v is None else max(best, v))
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_feed_quarantine_matches_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    raw = _feed(folder)
+    expected = []
+    for p, o, b, v in zip(raw.record_partition, raw.record_offset, raw.broker_ts, raw.value):
+        u, m, _, _, ts = py_decode(v)
+        reason = ("null_value" if v is None else "bad_user_id" if u is None else "bad_movie_id" if m is None
+                  else "bad_timestamp" if ts is None else None)
+        if reason:
+            expected.append((p, o, b.tz_convert("UTC").tz_localize(None).to_pydatetime(), reason))
+    got = rows_of(feed.feed_quarantine(spark, folder).toPandas())
+    assert got == rows_of(pd.DataFrame(expected, columns=range(4)))
