@@ -8,6 +8,7 @@ one (local tests, notebooks) set it themselves before calling a job.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,12 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables, checkpoints and stream state.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set: a machine-local fallback would silently break
-    on a multi-node cluster.
+    In local mode, where driver and executors share one machine, an unset
+    folder is replaced by a new temporary one. Anywhere else an unset folder
+    is an error: a machine-local fallback would silently break on a
+    multi-node cluster.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinelake-local-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return path.rstrip("/")
