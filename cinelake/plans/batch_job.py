@@ -22,6 +22,7 @@ from cinelake.schemas import (
     MOVIE_AVERAGES_TABLE_SCHEMA,
     USER_AVERAGES_TABLE_SCHEMA,
 )
+from cinelake.session import reliable_checkpoint
 from cinelake.sinks.tables import read_table, replace_table
 
 BATCH_TABLES = ("alljoined_batch", "usergrouped_batch", "moviegrouped_batch")
@@ -39,7 +40,7 @@ def batch_results(
         events = dedupe_events(events)
     means = event_type_means(events, types=KNOWN_TYPES)
     if checkpoint_means:
-        means = means.checkpoint(eager=True)
+        means = reliable_checkpoint(means)
     clean = drop_null_keys(impute_payloads(events, means))
     enriched = enrich_events(clean, movies, broadcast_max_rows)
     users = user_averages(clean)
