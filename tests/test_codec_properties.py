@@ -126,3 +126,13 @@ def test_late_events_across_small_slices(spark, records, chunk_seconds, block):
             want.append((partition, offset, int(base.timestamp()) + latest - 20))
         latest = event if latest is None else max(latest, event)
     assert got == sorted(want)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.none() | st.integers(-400, 400).map(lambda k: k / 4), min_size=1, max_size=30))
+def test_stored_integers_round_half_to_even(spark, values):
+    from cinelake.schemas import round_to_int
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = [r[0] for r in df.orderBy("i").select(round_to_int(F.col("v"))).collect()]
+    assert got == [None if v is None else round(v) for v in values]

@@ -73,3 +73,15 @@ def test_event_sample_size_and_containment(spark, request, which):
         assert abs(k - 0.01 * n_by_type[t]) <= 4 * math.sqrt(0.0099 * n_by_type[t]) + 1
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, again.collect()), key=str)
     assert sample.exceptAll(spark.read.parquet(f"{folder}/movie_events.parquet").select(*sample.columns)).count() == 0
+
+
+def test_heavy_hitters_with_a_movie_holding_a_third_of_rows(spark):
+    from cinelake.operators.ratings import approx_heavy_hitter_movies
+
+    # Made-up events: movie 1 holds a third of all rows, a long tail shares the rest.
+    rows = [(1,)] * 3000 + [(2 + i % 700,) for i in range(6000)]
+    df = spark.createDataFrame(rows, "movie_id int")
+    got = {r.movie_id: r.approx_events for r in approx_heavy_hitter_movies(df).collect()}
+    n = len(rows)
+    assert set(got) == {1}
+    assert abs(got[1] - 3000) <= 0.001 * n
