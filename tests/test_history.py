@@ -78,3 +78,20 @@ def test_batch_golden_fixture(spark):
     got = sorted((r.name, r.event_type, round(r.avg_payload, 6), r.year) for r in results["moviegrouped_batch"].collect())
     assert got == [("Alpha", "rate", 6.0, 1999), ("Alpha", "watch", 80.0, 1999), ("Beta", "rate", 5.2, 2008),
                    ("Beta", "rate", 7.0, 2005), ("Beta", "watch", 60.3, 2005)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_enrichment_without_broadcast_gives_the_same_rows(spark, request, which):
+    from cinelake.operators.clean import clean_events
+    from cinelake.operators.enrich import enrich_events, enrich_movie_averages, movie_averages
+    from cinelake.operators.joins import fits_broadcast
+    from cinelake.sources.tables import read_events, read_movies
+
+    folder = request.getfixturevalue(which)
+    events, movies = clean_events(read_events(spark, folder)), read_movies(spark, folder)
+    assert not fits_broadcast(movies, 1)
+    assert_same_rows(enrich_events(events, movies, broadcast_max_rows=1), enrich_events(events, movies).toPandas())
+    assert_same_rows(
+        enrich_movie_averages(movie_averages(events), movies, broadcast_max_rows=1),
+        enrich_movie_averages(movie_averages(events), movies).toPandas(),
+    )
