@@ -134,3 +134,21 @@ def test_batch_job_replaces_with_empty_history(spark, small):
     assert all(n > 0 for n in full.values())
     empty = {r.table_name: r.row_count for r in run_batch_job(spark, events.limit(0), movies, warehouse).collect()}
     assert empty == {"alljoined_batch": 0, "usergrouped_batch": 0, "moviegrouped_batch": 0}
+
+
+def test_command_line_runner_writes_a_result(spark, small, capsys):
+    from cinelake.__main__ import main
+    from cinelake.session import RECOMMENDED_CONF
+
+    before = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF}
+    try:
+        main(["daily_active_users", small])
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    out = capsys.readouterr().out.strip().splitlines()[-1]
+    days = spark.read.parquet(f"{small}/movie_events.parquet").where("user_id IS NOT NULL AND timestamp IS NOT NULL")
+    assert spark.read.parquet(out).count() == days.selectExpr("to_date(timestamp) AS d").distinct().count()
