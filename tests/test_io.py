@@ -145,6 +145,8 @@ def test_command_line_runner_writes_a_result(spark, small, capsys):
         main(["daily_active_users", small])
     finally:
         for key, value in before.items():
+            if spark.conf.get(key, None) == value or not spark.conf.isModifiable(key):
+                continue
             if value is None:
                 spark.conf.unset(key)
             else:
