@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
 from cinelake.llm.words import mix, runs_hash, signed, slices, split_words
+from cinelake.operators.joins import sized_broadcast
 from cinelake.session import reliable_checkpoint
 
 
@@ -156,6 +157,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .select("key", "a", F.coalesce("pivot_first", "pivot").alias("b"))
     )
     met = reliable_checkpoint(met)
+    # Only texts that met another are looked at again; few of a corpus, they are set aside once.
+    candidates = reliable_checkpoint(met.where("a <> b").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    known = reliable_checkpoint(known.join(sized_broadcast(candidates), "doc_id", "left_semi"))
     links = reliable_checkpoint(_similar(met.select("a", "b").where("a <> b").distinct(), known, words, percent))
 
     inside = connected_components(links)
