@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,15 @@ class Vocabulary:
     latent: np.ndarray | None = None
 
 
-def terms_of(words: list[str]) -> np.ndarray:
+def terms_of(words: pa.Array) -> np.ndarray:
     """Hashes of words without the marks around them."""
-    return np.fromiter((xxhash.xxh3_64_intdigest(w.strip(_MARKS)) for w in words), np.uint64, len(words))
+    bare = pc.ascii_trim(words, characters=_MARKS).to_pylist()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64, len(bare))
 
 
 def term_codes(split: Words, vocabulary: np.ndarray) -> np.ndarray:
     """Each word's place in the vocabulary, or -1."""
-    terms = terms_of(split.distinct.to_pylist())
+    terms = terms_of(split.distinct)
     place = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
     return np.where(vocabulary[place] == terms, place, -1)[split.codes]
 
@@ -154,11 +156,12 @@ def _search(vocabulary: Vocabulary, items: list[_Item], near: float, share: floa
         for part in slices(batches):
             split = split_words(part.column("text"), lower=True)
             codes, terms, rows = term_codes(split, vocabulary.hashes), None, []
-            for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
-                a, b = split.starts[i], split.starts[i + 1]
+            worth = np.concatenate(([0.0], np.cumsum(np.where(codes >= 0, vocabulary.weight[codes] ** 2, 0))))[split.starts]
+            for i in np.flatnonzero(np.diff(worth) >= 0.2 * mass.min()).tolist():
+                doc_id, a, b = part.column("doc_id")[i].as_py(), split.starts[i], split.starts[i + 1]
                 for k, firsts in candidates(codes[a:b]).items():
                     item, best = items[k], (0.0, 0)
-                    terms = terms_of(split.distinct.to_pylist()) if terms is None else terms
+                    terms = terms_of(split.distinct) if terms is None else terms
                     for first in firsts:
                         low = max(0, first - len(item.words))
                         text = terms[split.codes[a + low : min(b, a + first + PASSAGE + len(item.words))]].tolist()
@@ -219,7 +222,7 @@ def _find_block(docs: DataFrame, rows: list[tuple[int, str]], near: float, share
     items = []
     for item_id, text in rows:
         split = split_words(pa.array([text]), lower=True)
-        words = terms_of(split.distinct.to_pylist())[split.codes].tolist() if len(split.codes) else []
+        words = terms_of(split.distinct)[split.codes].tolist() if len(split.codes) else []
         if words:
             items.append(_Item(item_id, words, set(words[-max(1, len(words) // 5) :])))
     if not items:

@@ -116,15 +116,24 @@ def _mixtures(split: Words, model: LanguageModel, most: int) -> tuple[np.ndarray
     alone = np.add.reduceat(np.log(np.maximum(like, 1e-30)), first, dtype=np.float64)
     best, score = np.eye(kinds)[alone.argmax(axis=1)], alone.max(axis=1)
     likelihood = score.copy()
-    ranks = np.argsort(-_proportions(like, text, first, np.full((len(some), kinds), 1 / kinds, np.float32))[0], axis=1)
-    for k in range(2, min(most, kinds) + 1):
-        start = np.zeros((len(some), kinds), np.float32)
+    whole = _proportions(like, text, first, np.full((len(some), kinds), 1 / kinds, np.float32))[0]
+    # Only texts with a word or more outside their main language can be mixed.
+    mixed = np.flatnonzero((1 - whole.max(axis=1)) * size[some] > 1)
+    if len(mixed):
+        words = np.isin(text, mixed)
+        part, part_text = like[words], np.searchsorted(mixed, text[words])
+        part_size = size[some][mixed]
+        part_first = np.concatenate(([0], np.cumsum(part_size)[:-1]))
+        ranks = np.argsort(-whole[mixed], axis=1)
+    for k in range(2, min(most, kinds) + 1 if len(mixed) else 0):
+        start = np.zeros((len(mixed), kinds), np.float32)
         np.put_along_axis(start, ranks[:, :k], 1 / k, axis=1)
-        share, total = _proportions(like, text, first, start)
+        share, total = _proportions(part, part_text, part_first, start)
         # The Bayesian information criterion: half the log of the word count for each free proportion.
-        penalised = total - (k - 1) * (0.5 * np.log(size[some]) + 2)
-        better = penalised > score
-        best[better], score[better], likelihood[better] = share[better], penalised[better], total[better]
+        penalised = total - (k - 1) * (0.5 * np.log(part_size) + 2)
+        better = np.flatnonzero(penalised > score[mixed])
+        at = mixed[better]
+        best[at], score[at], likelihood[at] = share[better], penalised[better], total[better]
     shares[some] = best
     fit[some] = (likelihood + base) / np.add.reduceat(grams[codes], first) + np.log(BUCKETS)
     return shares, size, fit

@@ -38,8 +38,8 @@ LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)(\.[a-z]+)?$"
 def _find(vocabulary: np.ndarray, weight: np.ndarray, unknown: float, templates: list[tuple[str, list[int]]], near: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     matrix = np.stack([np.bincount(codes, minlength=len(vocabulary)) * weight for _, codes in templates])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    # A statement's words that say most; a line with none of them is not looked at.
-    telling = matrix.max(axis=0) * (weight >= np.median(weight)) > 0
+    # Only lines with a statement's rarer words, those in less than about a twentieth of all texts, are compared.
+    telling = weight > np.log(20) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -79,7 +79,7 @@ def scan_licenses(files: DataFrame, statements: dict[str, list[str]] | None = No
     rows = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
     listed = [(name, line) for name, lines in sorted((statements or STATEMENTS).items()) for line in lines]
     split = split_words(pa.array([line for _, line in listed]), lower=True)
-    vocabulary = np.unique(terms_of(split.distinct.to_pylist()))
+    vocabulary = np.unique(terms_of(split.distinct))
     seen, total = document_counts(rows.where("text is not null"), vocabulary)
     weight = np.log((1 + total) / (1 + seen)) + 1
     codes = term_codes(split, vocabulary)
