@@ -62,8 +62,10 @@ def decode_fields(value: Column) -> list[Column]:
 
 
 def format_payload(payload: Column) -> Column:
-    """Shortest decimal text of a payload, without a trailing ``.0`` (80, 7.5)."""
-    return F.regexp_replace(payload.cast("string"), r"\.0$", "")
+    """Shortest decimal text of a payload, without exponent or trailing ``.0`` (80, 7.5, 10000000, 0.0005)."""
+    text = payload.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(F.contains(text, F.lit("E")), F.coalesce(plain, text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def format_utc_time(ts: Column) -> Column:

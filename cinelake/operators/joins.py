@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.session import reliable_checkpoint
+
 # Catalogue rows are about 100 bytes; 200k rows stay well under a broadcast's memory budget.
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
 
@@ -23,16 +25,12 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) ->
 
 
 def sized_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged.
+    """``broadcast(df)`` when its row count is proven small, else ``df`` written out.
 
-    ``max_rows=None`` skips the probe and never hints (for sides whose size is
+    A side read from the checkpoint folder is no aggregate any more, without
+    which adaptive execution could not split a skewed join with it. ``max_rows=None`` skips the probe and never hints (for sides whose size is
     unknown and not worth probing, such as streams).
     """
-    if max_rows is not None and fits_broadcast(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
-def catalogue_columns(movies: DataFrame, *names: str) -> DataFrame:
-    """The catalogue narrowed to ``id`` plus ``names`` (pruned before any join)."""
-    return movies.select("id", *names)
+    if max_rows is None:
+        return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else reliable_checkpoint(df)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.checks import KNOWN_TYPES, is_valid_rating, is_valid_watch
 from cinelake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, sized_broadcast
+from cinelake.session import reliable_checkpoint
 
 
 def valid_ratings(events: DataFrame) -> DataFrame:
@@ -74,11 +75,11 @@ def normalized_user_ratings(events: DataFrame) -> DataFrame:
     """Each usable rating with its user's mean rating and the difference.
 
     The user means are an aggregate joined back on user id (not a window over
-    the user), so a heavy user's ratings stay spread over many tasks; adaptive
-    execution splits the skewed join partition.
+    the user). They are written out first: adaptive execution splits a heavy
+    user's part of a join only if no side is an aggregate on its key.
     """
     ratings = valid_ratings(events)
-    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    means = reliable_checkpoint(ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean")))
     return ratings.join(means, "user_id").select(
         "user_id",
         "movie_id",
@@ -117,12 +118,13 @@ def score_vs_rating_correlation(
     )
     grouped = means.join(points, "movie_id").groupBy("language").agg(
         F.count(F.lit(1)).alias("movies"),
-        F.corr("score", "avg_rating").alias("_corr"),
-        F.var_pop("score").alias("_vs"),
-        F.var_pop("avg_rating").alias("_vr"),
+        F.covar_pop("score", "avg_rating").alias("_both"),
+        (F.stddev_pop("score") * F.stddev_pop("avg_rating")).alias("_apart"),
+        ((F.min("score") < F.max("score")) & (F.min("avg_rating") < F.max("avg_rating"))).alias("_varied"),
     )
-    defined = (F.col("movies") >= 2) & (F.col("_vs") > 0) & (F.col("_vr") > 0)
-    return grouped.select("language", "movies", F.when(defined, F.col("_corr")).alias("correlation"))
+    # Equal values can leave a tiny variance behind when parts are merged, so they are told by their range.
+    correlation = F.when(F.col("_varied"), F.try_divide("_both", "_apart"))
+    return grouped.select("language", "movies", correlation.alias("correlation"))
 
 
 def year_language_cube(
@@ -244,7 +246,7 @@ def user_rating_drift(events: DataFrame) -> DataFrame:
     )
     early = F.col("_sec") < F.col("_mid")
     return (
-        ratings.join(spans, "user_id")
+        ratings.join(reliable_checkpoint(spans), "user_id")
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("ratings"),

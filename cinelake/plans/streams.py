@@ -18,18 +18,25 @@ from cinelake.operators.enrich import enrich_movie_averages
 from cinelake.plans.stream_job import STREAM_TABLES, read_stream_table, run_stream_job, snapshot
 from cinelake.session import new_run_dir
 from cinelake.sinks.tables import read_table, replace_table
+from cinelake.sources.paths import is_folder
 from cinelake.sources.tables import read_movies
 from cinelake.streaming import queries as sq
 from cinelake.streaming.runner import await_all, read_files, run_to_files, start_each_batch
 from cinelake.streaming.sources import decoded_stream, event_file_stream, record_file_stream, timed
 
-FEED_FILE = "event_feed.parquet"
-HISTORY_FILE = "movie_events.parquet"
+FEED_TABLE = "event_feed.parquet"
+HISTORY_TABLE = "movie_events.parquet"
+
+
+def _files_of(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern of a table, which is one file or a folder of part files."""
+    path = f"{folder}/{table}"
+    return (path, "*.parquet") if is_folder(spark, path) else (folder, table)
 
 
 def feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's feed records as a stream, all in one trigger."""
-    return record_file_stream(spark, folder, FEED_FILE)
+    return record_file_stream(spark, *_files_of(spark, folder, FEED_TABLE))
 
 
 def _run(spark: SparkSession, label: str, stream: DataFrame) -> DataFrame:
@@ -84,6 +91,8 @@ def stream_running_type_means(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "type-means")
     means = sq.running_type_means(decoded_stream(feed_records(spark, folder)))
 
+    replace_table(spark.createDataFrame([], means.schema), run, "type_means")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, run, "type_means")
 
@@ -95,6 +104,7 @@ def stream_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Current rating of each movie by each user, from all ratings however late."""
     run = new_run_dir(spark, "latest-ratings")
     updates = sq.latest_rating_updates(_feed_events(spark, folder))
+    spark.createDataFrame([], updates.schema).write.parquet(f"{run}/updates")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{run}/updates")
@@ -105,13 +115,13 @@ def stream_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_stream_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The history replayed as a stream through the per-second user averages."""
-    events = timed(event_file_stream(spark, folder, HISTORY_FILE))
+    events = timed(event_file_stream(spark, *_files_of(spark, folder, HISTORY_TABLE)))
     return _run(spark, "history-replay", sq.second_averages(events, "user_id"))
 
 
 def topic_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land every feed record from the earliest one, one source file per trigger at most."""
-    records = record_file_stream(spark, folder, FEED_FILE, max_files_per_trigger=1)
+    records = record_file_stream(spark, *_files_of(spark, folder, FEED_TABLE), max_files_per_trigger=1)
     return _run(spark, "feed-ingest", records)
 
 

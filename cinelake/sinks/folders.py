@@ -13,11 +13,13 @@ def write_by_date(df: DataFrame, folder: str, ts: str = "timestamp", date_col: s
 
     Rows without a time land in the partition whose date is NULL. Dynamic
     partition overwrite leaves partitions this write has no rows for untouched.
-    Each task writes its own file per date it holds, so one busy day is still
-    written by many tasks.
+    Rows are dealt out by date first, and adaptive execution cuts and merges the
+    parts by size: a busy day is written by many tasks, and a date's number of
+    files follows its size.
     """
     (
         df.withColumn(date_col, utc_date(F.col(ts)))
+        .hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)

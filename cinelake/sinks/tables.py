@@ -2,16 +2,15 @@
 
 A table ``name`` under a warehouse folder is a set of version folders
 ``<warehouse>/<name>/version=<v>``. Replacing a table writes a new version;
-readers see the newest version only. A version becomes visible when Spark's
-job commit moves its files out of the hidden ``_temporary`` folder, so a run
-that stops midway leaves the previous content in place, and a rerun replaces
-rather than appends. Old versions are kept (retention is an operations
+readers see the newest finished version only. A version is finished once Spark's
+job commit has moved all its files into place and left a ``_SUCCESS`` mark, so a
+run that stops midway, even during the commit, leaves the previous content in
+place, and a rerun replaces rather than appends. Old versions are kept (retention is an operations
 choice), and nothing here deletes files.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
@@ -19,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinelake.schemas import conform_to_schema
+from cinelake.sources.paths import finished_folders
 
-_VERSION = re.compile(r"/version=([^/]+)/")
+_VERSION = "version="
 
 
 def _table_dir(warehouse: str, name: str) -> str:
@@ -43,8 +43,8 @@ def replace_table(df: DataFrame, warehouse: str, name: str, schema: StructType |
 
 def latest_version(spark: SparkSession, warehouse: str, name: str) -> str:
     """The newest committed version of table ``name`` (raises if the table does not exist)."""
-    files = spark.read.parquet(_table_dir(warehouse, name)).inputFiles()
-    versions = {m.group(1) for f in files if (m := _VERSION.search(f))}
+    folders = finished_folders(spark, _table_dir(warehouse, name))
+    versions = [f.removeprefix(_VERSION) for f in folders if f.startswith(_VERSION)]
     if not versions:
         raise FileNotFoundError(f"table {name!r} has no committed version under {warehouse}")
     return max(versions)

@@ -76,9 +76,11 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Block until any of ``queries`` ends, then stop the others (the job ends with its first query)."""
-    spark.streams.awaitAnyTermination()
-    for query in queries:
-        if query.isActive:
-            query.stop()
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
     spark.streams.resetTerminated()
     await_all(queries)
