@@ -97,7 +97,8 @@ def packing_plan(counts: dict[int, int], window: int) -> list[tuple[dict[int, in
             for x, n in pattern.items():
                 left[x] -= n * times
 
-    use({window: 1}, left.get(window, 0))
+    if window in left:
+        use({window: 1}, left[window])
     bodies = sorted((x for x in counts if x % GRAIN == 0 and x < window), reverse=True)
     if columns := combinations(bodies, window):
         shape = np.array([[column.count(x) for column in columns] for x in bodies], float)

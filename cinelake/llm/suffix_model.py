@@ -210,7 +210,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     # The lowest power of two that at most COMMON_WORDS words reach.
     sizes = sorted(scored.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect(), reverse=True)
-    least, total = 63, 0
+    least, total = 62, 0
     for power, count in sizes:
         total += count
         if total > COMMON_WORDS:
