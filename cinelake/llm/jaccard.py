@@ -6,8 +6,9 @@ only one of two texts has changes one segment at most, so the number of
 segments that differ never exceeds the size of the symmetric difference. Two
 sets of similarity ``t`` with ``a`` and ``b`` members differ in at most
 ``(1 - t) / (1 + t) * (a + b)`` members; with more segments than that, some are
-equal. Texts are sketched per band of set sizes and joined on equal segments;
-the real sets decide.
+equal. Texts are sketched per band of set sizes and joined on equal segments.
+Pairs whose sizes or whose 256-bit sketches are too far apart are put aside, and
+the real sets of the others decide.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from cinelake.operators.joins import sized_broadcast
 from cinelake.session import reliable_checkpoint
 
 
+PARITIES = ["p0", "p1", "p2", "p3"]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words has one shingle, an empty one none."""
     split = split_words(texts, lower=True)
@@ -41,12 +45,17 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
     return int(signed(np.bitwise_xor.reduce(mix(shingles), keepdims=True))[0]), int(signed(shingles.sum(keepdims=True, dtype=np.uint64))[0])
 
 
+def _parities(shingles: np.ndarray) -> list[int]:
+    """Whether an odd number of shingles falls on each of 256 places: two sets differ in as many members at least."""
+    places = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(places.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _set_rows(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows = [(len(s), *(_fingerprint(s) if len(s) else (None, None))) for s in shingle_sets(part.column("text"), words)]
-            n, x, y = zip(*rows)
-            yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(x, pa.int64()), pa.array(y, pa.int64())], ["doc_id", "n_shingles", "set_xor", "set_sum"])
+            rows = [(len(s), *(_fingerprint(s) if len(s) else (None, None)), *_parities(s)) for s in shingle_sets(part.column("text"), words)]
+            yield pa.record_batch([part.column("doc_id"), *(pa.array(x, pa.int64()) for x in zip(*rows))], ["doc_id", "n_shingles", "set_xor", "set_sum", *PARITIES])
 
     return run
 
@@ -117,12 +126,25 @@ def _similar_rows(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``a, b`` pairs whose texts really are similar."""
+    """The ``a, b`` pairs whose texts really are similar. Only texts of some pair are moved."""
+    ids = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    documents = reliable_checkpoint(documents.join(sized_broadcast(ids), "doc_id", "left_semi"))
     with_a = pairs.join(documents.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(documents.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_similar_rows(words, percent), "a long, b long")
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs that set sizes and parities don't rule out."""
+    for side in ("a", "b"):
+        names = {"doc_id": side, "n_shingles": f"n_{side}"} | {p: f"{p}_{side}" for p in PARITIES}
+        pairs = pairs.join(sets.select(*(F.col(old).alias(new) for old, new in names.items())), side)
+    differ = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
+    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    fits = (100 * small >= percent * large) & ((100 + percent) * differ <= (100 - percent) * (small + large))
+    return reliable_checkpoint(pairs.where(fits).select("a", "b").distinct())
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``).
 
@@ -138,7 +160,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     share a segment but not a component are still compared.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = reliable_checkpoint(docs.mapInArrow(_set_rows(words), "doc_id long, n_shingles long, set_xor long, set_sum long"))
+    sets = reliable_checkpoint(docs.mapInArrow(_set_rows(words), ", ".join(f"{c} long" for c in ("doc_id", "n_shingles", "set_xor", "set_sum", *PARITIES))))
     same = ["n_shingles", "set_xor", "set_sum"]
     first = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first"))
     first = reliable_checkpoint(first)
@@ -157,10 +179,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .select("key", "a", F.coalesce("pivot_first", "pivot").alias("b"))
     )
     met = reliable_checkpoint(met)
-    # Only texts that met another are looked at again; few of a corpus, they are set aside once.
-    candidates = reliable_checkpoint(met.where("a <> b").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    known = reliable_checkpoint(known.join(sized_broadcast(candidates), "doc_id", "left_semi"))
-    links = reliable_checkpoint(_similar(met.select("a", "b").where("a <> b").distinct(), known, words, percent))
+    pairs = _possible(met.select("a", "b").where("a <> b").distinct(), sets, percent)
+    links = reliable_checkpoint(_similar(pairs, known, words, percent))
 
     inside = connected_components(links)
     members = met.select("key", "a").union(met.select("key", "b")).distinct()
@@ -170,7 +190,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     apart = rest.join(rest.select("key", F.col("a").alias("b"), F.col("part").alias("other")), "key").where("part < other")
     tried = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.union(_similar(apart, known, words, percent))
+    links = links.union(_similar(_possible(apart, sets, percent), known, words, percent))
 
     parts = connected_components(links.union(to_first.toDF("a", "b")))
     return sets.join(parts, sets.doc_id == parts.node, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
