@@ -2,9 +2,13 @@
 
     spark-submit --py-files cinelake.zip cinelake/__main__.py batch_job <tables folder>
     python -m cinelake <job name> <tables folder> [--show N]
+    python -m cinelake serve_stream_job <tables folder> --warehouse <folder> (--servers <host:port> --topic <name> | --landing <folder>)
 
 The query's result is written as parquet under the session's shared
-checkpoint folder (or shown), and its location printed.
+checkpoint folder (or shown), and its location printed. ``serve_stream_job``
+instead keeps three tables up to date from a topic, or from record files as they
+land, until it is stopped or one of its queries ends; started again with the
+same warehouse it carries on where it was.
 """
 
 from __future__ import annotations
@@ -12,7 +16,10 @@ from __future__ import annotations
 import argparse
 
 from cinelake.plans import analytics, feed, history, io, overview, quality, recommend, serving, streams
+from cinelake.plans.stream_job import serve_stream_job
 from cinelake.session import build_session, new_run_dir
+from cinelake.sources.tables import read_movies
+from cinelake.streaming.sources import kafka_feed_stream, record_file_stream
 
 JOBS = {
     "batch_job": history.batch_job,
@@ -37,11 +44,23 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cinelake")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=[*sorted(JOBS), "serve_stream_job"])
     parser.add_argument("folder", help="folder holding the input tables as parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    live = parser.add_argument_group("serve_stream_job")
+    live.add_argument("--warehouse", help="shared folder of the three tables and their progress")
+    live.add_argument("--servers", help="brokers of the topic")
+    live.add_argument("--topic", help="topic of feed records")
+    live.add_argument("--landing", help="folder in which record files land, in place of a topic")
+    live.add_argument("--every", default="10 seconds", help="how often to look for new records")
     args = parser.parse_args(argv)
+    if args.job == "serve_stream_job" and not (args.warehouse and (args.landing or (args.servers and args.topic))):
+        parser.error("serve_stream_job needs --warehouse and either --landing or --servers and --topic")
     spark = build_session()
+    if args.job == "serve_stream_job":
+        records = record_file_stream(spark, args.landing) if args.landing else kafka_feed_stream(spark, args.servers, args.topic)
+        serve_stream_job(spark, records, read_movies(spark, args.folder), args.warehouse, args.every)
+        return
     result = JOBS[args.job](spark, args.folder)
     if args.show:
         result.show(args.show, truncate=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def by_id_buckets(movies: DataFrame, n: int, key: str = "id") -> DataFrame:
     """``movies`` in ``n`` partitions by ``key`` modulo ``n`` (NULL keys in bucket 0); rows unchanged."""
     bucket = F.coalesce(F.abs(F.col(key) % F.lit(n)), F.lit(0))
-    return movies.repartition(n, bucket)
+    return movies.repartitionById(n, bucket.cast("int"))
 
 
 def range_index(key: F.Column, lower: int, upper: int, n: int) -> F.Column:
@@ -25,4 +25,4 @@ def range_index(key: F.Column, lower: int, upper: int, n: int) -> F.Column:
 
 def by_id_ranges(movies: DataFrame, lower: int, upper: int, n: int, key: str = "id") -> DataFrame:
     """``movies`` in ``n`` partitions by id range; rows unchanged."""
-    return movies.repartition(n, range_index(F.col(key), lower, upper, n))
+    return movies.repartitionById(n, range_index(F.col(key), lower, upper, n).cast("int"))

@@ -10,6 +10,8 @@ while re-reading the two or three needed parquet columns is cheap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from cinelake.schemas import (
     ENRICHED_TABLE_SCHEMA,
     MOVIE_AVERAGES_TABLE_SCHEMA,
     USER_AVERAGES_TABLE_SCHEMA,
+    conform_to_schema,
 )
 from cinelake.session import reliable_checkpoint
-from cinelake.sinks.tables import read_table, replace_table
+from cinelake.sinks.jdbc import write_jdbc
+from cinelake.sinks.tables import append_rows, read_all_rows, read_table, replace_table
 
 BATCH_TABLES = ("alljoined_batch", "usergrouped_batch", "moviegrouped_batch")
 
@@ -74,6 +78,57 @@ def run_batch_job(
     return table_row_counts(spark, warehouse, BATCH_TABLES)
 
 
+def append_batch_job(
+    spark: SparkSession,
+    events: DataFrame,
+    movies: DataFrame,
+    append: Callable[[DataFrame, str], None],
+    read: Callable[[str], DataFrame],
+) -> DataFrame:
+    """Append the three results to their tables, whatever stores them, and report what each gained.
+
+    ``append(rows, table)`` adds rows in the table's stored shape and ``read(table)``
+    gives its present content. Earlier rows stay, so a second run adds the same
+    rows again. Returns ``table_name, rows_before, rows_added, rows_after,
+    null_payloads``, the last being the table's rows without a payload after the run.
+    """
+    results = batch_results(events, movies)
+    report = []
+    for name in BATCH_TABLES:
+        payload = "event_payload" if name == "alljoined_batch" else "avg_payload"
+        before = read(name).count()
+        append(conform_to_schema(results[name], _TABLE_SCHEMAS[name]), name)
+        after, empty = read(name).agg(F.count("*"), F.count_if(F.col(payload).isNull())).first()
+        report.append((name, before, after - before, after, empty))
+    return spark.createDataFrame(
+        report, "table_name string, rows_before long, rows_added long, rows_after long, null_payloads long"
+    )
+
+
+def append_batch_job_to_folders(spark: SparkSession, events: DataFrame, movies: DataFrame, warehouse: str) -> DataFrame:
+    """:func:`append_batch_job` with parquet tables under ``warehouse``."""
+    return append_batch_job(
+        spark,
+        events,
+        movies,
+        lambda rows, name: append_rows(rows, warehouse, name),
+        lambda name: read_all_rows(spark, warehouse, name, _TABLE_SCHEMAS[name]),
+    )
+
+
+def append_batch_job_to_jdbc(
+    spark: SparkSession, events: DataFrame, movies: DataFrame, url: str, properties: dict[str, str]
+) -> DataFrame:
+    """:func:`append_batch_job` with the tables of the database at ``url``, which must exist."""
+    return append_batch_job(
+        spark,
+        events,
+        movies,
+        lambda rows, name: write_jdbc(rows, url, name, properties),
+        lambda name: spark.read.jdbc(url, name, properties=properties),
+    )
+
+
 def table_row_counts(spark: SparkSession, warehouse: str, names: tuple[str, ...]) -> DataFrame:
     """Row count of each stored table, one row per table; a missing table raises."""
     parts = [

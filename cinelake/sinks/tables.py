@@ -41,10 +41,14 @@ def replace_table(df: DataFrame, warehouse: str, name: str, schema: StructType |
     return version
 
 
+def _versions(spark: SparkSession, warehouse: str, name: str) -> list[str]:
+    folders = finished_folders(spark, _table_dir(warehouse, name))
+    return [f.removeprefix(_VERSION) for f in folders if f.startswith(_VERSION)]
+
+
 def latest_version(spark: SparkSession, warehouse: str, name: str) -> str:
     """The newest committed version of table ``name`` (raises if the table does not exist)."""
-    folders = finished_folders(spark, _table_dir(warehouse, name))
-    versions = [f.removeprefix(_VERSION) for f in folders if f.startswith(_VERSION)]
+    versions = _versions(spark, warehouse, name)
     if not versions:
         raise FileNotFoundError(f"table {name!r} has no committed version under {warehouse}")
     return max(versions)
@@ -55,3 +59,14 @@ def read_table(spark: SparkSession, warehouse: str, name: str, schema: StructTyp
     path = f"{_table_dir(warehouse, name)}/version={latest_version(spark, warehouse, name)}"
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def append_rows(df: DataFrame, warehouse: str, name: str) -> str:
+    """Add ``df`` to table ``name``, one that only grows: each write is one version and all count together."""
+    return replace_table(df, warehouse, name)
+
+
+def read_all_rows(spark: SparkSession, warehouse: str, name: str, schema: StructType) -> DataFrame:
+    """Everything that finished writes added to table ``name``; no rows before the first."""
+    paths = [f"{_table_dir(warehouse, name)}/version={v}" for v in _versions(spark, warehouse, name)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -46,6 +46,43 @@ def test_bucketed_and_ranged_reads_keep_every_row(spark, odd, n):
     assert spark_rows(io.range_partitioned_dimension_read(spark, odd, -3, 10, n)) == _movies(odd)
 
 
+def test_buckets_do_not_share_partitions(spark):
+    ids = spark.range(64).withColumnRenamed("id", "key")
+    assert [len(p) for p in by_id_buckets(ids, 8, "key").rdd.glom().collect()] == [8] * 8
+    assert [len(p) for p in by_id_ranges(ids, 0, 64, 8, "key").rdd.glom().collect()] == [8] * 8
+
+
+def test_batch_job_appends_to_any_store(spark, odd, monkeypatch):
+    from pyspark.sql import DataFrameReader, DataFrameWriter
+
+    from cinelake.plans.batch_job import BATCH_TABLES, append_batch_job_to_folders, append_batch_job_to_jdbc
+    from cinelake.sources.tables import read_events, read_movies
+
+    events, movies, warehouse = read_events(spark, odd), read_movies(spark, odd), new_run_dir(spark, "append")
+    first = {r.table_name: r for r in append_batch_job_to_folders(spark, events, movies, warehouse).collect()}
+    second = {r.table_name: r for r in append_batch_job_to_folders(spark, events, movies, warehouse).collect()}
+    counts = {r.table_name: r.row_count for r in history.batch_job(spark, odd).collect()}
+    for name in BATCH_TABLES:
+        assert (first[name].rows_before, first[name].rows_added) == (0, counts[name])
+        assert (second[name].rows_before, second[name].rows_after) == (counts[name], 2 * counts[name])
+
+    # A stand-in for the database: folders that the JDBC calls are led to.
+    calls, store = [], new_run_dir(spark, "jdbc")
+
+    def write(self, url, table, mode=None, properties=None):
+        calls.append((url, table, mode, properties))
+        self.mode(mode).parquet(f"{store}/{table}")
+
+    def read(self, url, table, properties=None):
+        return self.parquet(f"{store}/{table}") if any(c[1] == table for c in calls) else spark.range(0)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    stored = {r.table_name: r for r in append_batch_job_to_jdbc(spark, events, movies, "jdbc:x", {"user": "u"}).collect()}
+    assert calls == [("jdbc:x", name, "append", {"user": "u"}) for name in BATCH_TABLES]
+    assert stored == first
+
+
 def test_range_index_follows_strides(spark):
     df = spark.createDataFrame([(-5,), (0,), (1,), (2,), (3,), (4,), (100,), (None,)], "id int")
     got = [r[0] for r in df.select(range_index(df["id"], 0, 4, 4)).collect()]
