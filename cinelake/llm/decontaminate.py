@@ -15,11 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import Words, slices, split_words
+from cinelake.llm.words import Words, hash_words, slices, split_words
 
 PASSAGE = 32
 LATENT = 64
@@ -40,8 +39,7 @@ class Vocabulary:
 
 def terms_of(words: pa.Array) -> np.ndarray:
     """Hashes of words without the marks around them."""
-    bare = pc.ascii_trim(words, characters=_MARKS).to_pylist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64, len(bare))
+    return hash_words(pc.ascii_trim(words, characters=_MARKS))
 
 
 def term_codes(split: Words, vocabulary: np.ndarray) -> np.ndarray:

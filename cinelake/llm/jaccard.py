@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.words import mix, runs_hash, signed, slices, split_words
+from cinelake.llm.words import mix, runs_hash, signed, slices, sorted_distinct, split_words
 from cinelake.operators.joins import sized_broadcast
 from cinelake.session import reliable_checkpoint
 
@@ -36,7 +36,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     runs = runs_hash(hashes, words)
     for a, b in zip(split.starts[:-1], split.starts[1:]):
         if b - a >= words:
-            yield np.unique(runs[a : b - words + 1])
+            yield sorted_distinct(runs[a : b - words + 1])
         else:
             yield runs_hash(hashes[a:b], b - a) if b > a else runs[:0]
 

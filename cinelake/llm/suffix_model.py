@@ -20,11 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import signed, slices, split_words
+from cinelake.llm.words import hash_words, signed, slices, split_words
 from cinelake.session import reliable_checkpoint
 
 DEPTH = 5
@@ -131,10 +130,6 @@ def log10_words(tree: SuffixTree, words: list[bytes]) -> np.ndarray:
     return np.bincount(word_of, weights=np.log10(chance[1:]), minlength=len(words))
 
 
-def _hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         split = split_words(part.column("text"), lower=True)
@@ -155,7 +150,7 @@ def _score_words(tree: SuffixTree, tokens: int, unseen: float) -> Callable[[Iter
                 whole = np.log((1 - unseen) * known / max(1, tokens))
             spelt = np.log(unseen) + np.log(10) * log10_words(tree, words)
             chance = np.logaddexp(whole, spelt) / np.log(10)
-            yield pa.record_batch([pa.array(signed(_hash_words(words))), part.column("n"), part.column("known"), pa.array(chance)], ["hash", "n", "known", "chance"])
+            yield pa.record_batch([pa.array(signed(hash_words(part.column("word")))), part.column("n"), part.column("known"), pa.array(chance)], ["hash", "n", "known", "chance"])
 
     return run
 
@@ -166,7 +161,7 @@ def _score_texts(hashes: np.ndarray, known: np.ndarray, base: np.ndarray, chance
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             split = split_words(part.column("text"), lower=True)
-            own = _hash_words([w.encode() for w in split.distinct.to_pylist()]).view(np.int64)
+            own = signed(hash_words(split.distinct))
             place = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
             common = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
             text, rows = np.repeat(np.arange(len(part)), np.diff(split.starts)), len(part)
@@ -217,7 +212,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
             break
         least = power
     common = scored.where(F.col("n") >= F.lit(2**least)).toPandas().sort_values("hash")
-    end = scored.where(F.col("hash") == int(signed(_hash_words([b""]))[0])).first()
+    end = scored.where(F.col("hash") == int(signed(hash_words(pa.array([""])))[0])).first()
     ending = (end["known"], end["base"], end["chance"]) if end else (0, 0.0, 0.0)
     table = [common["hash"].to_numpy(np.int64), common["known"].to_numpy(np.int64), common["base"].to_numpy(float), common["chance"].to_numpy(float)]
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 8 << 20
+LONG_WORD = 64
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = 0x9E3779B97F4A7C15
 
@@ -31,8 +32,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word, in text order."""
-        own = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in self.distinct.to_pylist()), np.uint64, len(self.distinct))
-        return own[self.codes]
+        return hash_words(self.distinct)[self.codes]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -69,6 +69,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, all strings at once and eight bytes at a time; long ones go one by one."""
+    words = words.cast(pa.large_binary())
+    ends = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, 8 * words.offset) if len(words) else np.zeros(1, np.int64)
+    data = bytes(words.buffers()[2] or b"")[ends[0] : ends[-1]] + bytes(8)
+    # Entry i holds the eight bytes from place i on.
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    start, size = ends[:-1] - ends[0], np.diff(ends)
+    total = mix(size.astype(np.uint64) * np.uint64(_STEP))
+    for done in range(0, LONG_WORD, 8):
+        at = np.flatnonzero((size > done) & (size <= LONG_WORD))
+        if not len(at):
+            break
+        unused = 8 * np.maximum(0, 8 - (size[at] - done)).astype(np.uint64)
+        total[at] = mix((total[at] ^ (eights[start[at] + done] << unused)) * np.uint64(_STEP))
+    for i in np.flatnonzero(size > LONG_WORD):
+        total[i] = xxhash.xxh3_64_intdigest(data[start[i] : start[i] + size[i]])
+    return total
+
+
+def sorted_distinct(x: np.ndarray) -> np.ndarray:
+    """``x`` sorted, each value once."""
+    x = np.sort(x)
+    return x[np.concatenate(([True], x[1:] != x[:-1]))] if len(x) else x
+
+
 def runs_hash(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words; entry ``i`` starts at word ``i``."""
     n = max(0, len(hashes) - length + 1)
