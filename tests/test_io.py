@@ -191,3 +191,27 @@ def test_command_line_runner_writes_a_result(spark, small, capsys):
     out = capsys.readouterr().out.strip().splitlines()[-1]
     days = spark.read.parquet(f"{small}/movie_events.parquet").where("user_id IS NOT NULL AND timestamp IS NOT NULL")
     assert spark.read.parquet(out).count() == days.selectExpr("to_date(timestamp) AS d").distinct().count()
+
+
+def test_live_stream_job_runs_until_one_of_its_queries_is_stopped(spark, small, monkeypatch):
+    import threading
+    import time
+
+    from cinelake import __main__ as cli
+    from cinelake.plans.stream_job import read_stream_table
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    run = new_run_dir(spark, "live")
+    spark.read.parquet(f"{small}/event_feed.parquet").repartition(3).write.parquet(f"{run}/landing")
+    args = ["serve_stream_job", small, "--warehouse", f"{run}/tables", "--landing", f"{run}/landing", "--every", "1 second"]
+    job = threading.Thread(target=cli.main, args=(args,), daemon=True)
+    job.start()
+    until = time.time() + 120
+    while time.time() < until and not (len(spark.streams.active) == 3 and all(q.lastProgress and q.lastProgress["batchId"] > 0 for q in spark.streams.active)):
+        time.sleep(0.5)
+    assert job.is_alive()
+    spark.streams.active[0].stop()
+    job.join(60)
+    assert not job.is_alive() and not spark.streams.active
+    expected = streams.stream_enriched_events_table(spark, small).count()
+    assert read_stream_table(spark, f"{run}/tables", "alljoined_stream").count() == expected
