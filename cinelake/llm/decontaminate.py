@@ -25,6 +25,7 @@ LATENT = 64
 COMMON = 0.05
 KEEP = 4
 ITEMS_AT_ONCE = 5_000
+HALVES_AT_ONCE = 1_024
 _MARKS = ".,;:!?\"'()|"
 
 
@@ -88,11 +89,11 @@ def _passage_sketch(vocabulary: Vocabulary, probe: np.ndarray) -> Callable[[Iter
             passage = (at - split.starts[text]) // PASSAGE
             new = np.flatnonzero(np.concatenate(([True], (np.diff(text) != 0) | (np.diff(passage) != 0))))
             term, size = codes[at], np.diff(np.append(new, len(at)))
-            weight = vocabulary.weight[term][:, None]
-            length = np.sqrt(np.add.reduceat(weight**2, new))
-            reduced = np.repeat(np.add.reduceat(weight * probe[term], new) / length**2, size, axis=0) * weight
-            for j in range(probe.shape[1]):
-                total[:, j] += np.bincount(term, weights=reduced[:, j], minlength=len(total))
+            weight = vocabulary.weight[term]
+            scaled = weight / np.repeat(np.add.reduceat(weight**2, new), size)
+            # One column at a time keeps a task's memory at a few numbers for each word.
+            for j, column in enumerate(probe.T.copy()):
+                total[:, j] += np.bincount(term, weights=scaled * np.repeat(np.add.reduceat(weight * column[term], new), size), minlength=len(total))
         term, column = np.nonzero(total)
         yield pa.record_batch([pa.array(term), pa.array(column), pa.array(total[term, column])], ["term", "column", "value"])
 
@@ -125,48 +126,59 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _search(vocabulary: Vocabulary, items: list[_Item], near: float, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     known = [np.searchsorted(vocabulary.hashes, np.array(x.words, np.uint64)) for x in items]
-    targets = _unit(np.stack([(vocabulary.weight[k][:, None] * vocabulary.latent[k]).sum(axis=0) for k in known]))
+    targets = _unit(np.stack([(vocabulary.weight[k][:, None] * vocabulary.latent[k]).sum(axis=0) for k in known])).astype(np.float32)
     mass = np.array([(vocabulary.weight[np.unique(k)] ** 2).sum() for k in known])
+    weighted = (vocabulary.weight[:, None] * vocabulary.latent).astype(np.float32)
     half = PASSAGE // 2
 
-    def candidates(codes: np.ndarray) -> dict[int, list[int]]:
-        """Items near some passage of a text, each with the first words of those passages."""
+    def candidates(starts: np.ndarray, codes: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """Texts and items near some passage of them, each with the first words of those passages."""
         at = np.flatnonzero((codes >= 0) & (vocabulary.weight[codes] > 0))
+        found: dict[tuple[int, int], list[int]] = {}
         if not len(at):
-            return {}
-        weight = vocabulary.weight[codes[at]]
-        # Passages overlap by half: each is a pair of neighbouring halves.
-        halves, place = np.unique(at // half, return_inverse=True)
-        vectors = np.zeros((len(halves), vocabulary.latent.shape[1]))
-        np.add.at(vectors, place, weight[:, None] * vocabulary.latent[codes[at]])
-        heavy = np.bincount(place, weights=weight**2)
+            return found
+        text = np.searchsorted(starts, at, "right") - 1
+        # Passages overlap by half: each is a pair of neighbouring halves. A number is left out between texts.
+        sizes = np.diff(starts) // half + 2
+        before = np.cumsum(sizes) - sizes
+        number = before[text] + (at - starts[text]) // half
+        new = np.flatnonzero(np.diff(number, prepend=-1))
+        halves, text, term = number[new], text[new], codes[at]
+        first = (halves - before[text]) * half
         follows = np.append(np.diff(halves) == 1, False)
-        vectors[follows] += vectors[1:][follows[:-1]]
+        heavy = np.add.reduceat(vocabulary.weight[term] ** 2, new)
         heavy[follows] += heavy[1:][follows[:-1]]
-        rows = np.flatnonzero(heavy >= 0.2 * mass.min())
-        near_by = (_unit(vectors[rows]) @ targets.T >= near) & (heavy[rows][:, None] >= 0.2 * mass)
-        found: dict[int, list[int]] = {}
-        for row, item in np.argwhere(near_by).tolist():
-            found.setdefault(item, []).append(int(halves[rows[row]]) * half)
+        ends = np.append(new, len(at))
+        for a in range(0, len(halves), HALVES_AT_ONCE):
+            b = min(a + HALVES_AT_ONCE, len(halves))
+            rows = a + np.flatnonzero(heavy[a:b] >= 0.2 * mass.min())
+            if not len(rows):
+                continue
+            # The half after the last one belongs to its passage.
+            last = min(b + 1, len(halves))
+            vectors = np.add.reduceat(weighted[term[ends[a] : ends[last]]], new[a:last] - new[a])
+            passages = vectors[rows - a]
+            passages[follows[rows]] += vectors[rows[follows[rows]] - a + 1]
+            near_by = (_unit(passages) @ targets.T >= near) & (heavy[rows][:, None] >= 0.2 * mass)
+            for row, item in np.argwhere(near_by).tolist():
+                found.setdefault((int(text[rows[row]]), item), []).append(int(first[rows[row]]))
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             split = split_words(part.column("text"), lower=True)
-            codes, terms, rows = term_codes(split, vocabulary.hashes), None, []
-            worth = np.concatenate(([0.0], np.cumsum(np.where(codes >= 0, vocabulary.weight[codes] ** 2, 0))))[split.starts]
-            for i in np.flatnonzero(np.diff(worth) >= 0.2 * mass.min()).tolist():
-                doc_id, a, b = part.column("doc_id")[i].as_py(), split.starts[i], split.starts[i + 1]
-                for k, firsts in candidates(codes[a:b]).items():
-                    item, best = items[k], (0.0, 0)
-                    terms = terms_of(split.distinct) if terms is None else terms
-                    for first in firsts:
-                        low = max(0, first - len(item.words))
-                        text = terms[split.codes[a + low : min(b, a + first + PASSAGE + len(item.words))]].tolist()
-                        if len(item.ending.intersection(text)) * 2 >= len(item.ending):
-                            best = max(best, (common_subsequence(item.words, text) / len(item.words), -low))
-                    if best[0] >= share:
-                        rows.append((doc_id, item.item_id, best[0], -best[1]))
+            near_by, rows = candidates(split.starts, term_codes(split, vocabulary.hashes)), []
+            terms = terms_of(split.distinct) if near_by else None
+            for (i, k), firsts in near_by.items():
+                a, b = split.starts[i], split.starts[i + 1]
+                item, best = items[k], (0.0, 0)
+                for first in firsts:
+                    low = max(0, first - len(item.words))
+                    text = terms[split.codes[a + low : min(b, a + first + PASSAGE + len(item.words))]].tolist()
+                    if len(item.ending.intersection(text)) * 2 >= len(item.ending):
+                        best = max(best, (common_subsequence(item.words, text) / len(item.words), -low))
+                if best[0] >= share:
+                    rows.append((part.column("doc_id")[i].as_py(), item.item_id, best[0], -best[1]))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = (part.schema.field("doc_id").type, pa.int64(), pa.float64(), pa.int64())
             yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, kinds)], ["doc_id", "item_id", "shared", "first_word"])
