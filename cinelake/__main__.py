@@ -17,7 +17,8 @@ import argparse
 
 from cinelake.plans import analytics, feed, history, io, overview, quality, recommend, serving, streams
 from cinelake.plans.stream_job import serve_stream_job
-from cinelake.session import build_session, new_run_dir
+from cinelake.session import build_session, new_run_dir, shuffle_partitions_for
+from cinelake.sources.paths import stored_bytes
 from cinelake.sources.tables import read_movies
 from cinelake.streaming.sources import kafka_feed_stream, record_file_stream
 
@@ -61,6 +62,9 @@ def main(argv: list[str] | None = None) -> None:
         records = record_file_stream(spark, args.landing) if args.landing else kafka_feed_stream(spark, args.servers, args.topic)
         serve_stream_job(spark, records, read_movies(spark, args.folder), args.warehouse, args.every)
         return
+    partitions = shuffle_partitions_for(stored_bytes(spark, args.folder))
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) < partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     result = JOBS[args.job](spark, args.folder)
     if args.show:
         result.show(args.show, truncate=False)

@@ -46,6 +46,16 @@ def movie_averages(events: DataFrame, value: str = "event_payload") -> DataFrame
     return events.groupBy("movie_id", "event_type").agg(F.avg(value).alias("avg_payload"))
 
 
+def user_and_movie_averages(events: DataFrame, value: str = "event_payload") -> DataFrame:
+    """:func:`user_averages` and :func:`movie_averages` from one pass over ``events``.
+
+    Rows of the first have ``of_user`` true and no ``movie_id``, those of the second the reverse.
+    """
+    grouped = events.groupingSets([["user_id", "event_type"], ["movie_id", "event_type"]], "user_id", "movie_id", "event_type")
+    averages = grouped.agg(F.avg(value).alias("avg_payload"), (F.grouping("movie_id") == 1).alias("of_user"))
+    return averages.select("user_id", "movie_id", "event_type", "avg_payload", "of_user")
+
+
 def enrich_movie_averages(
     averages: DataFrame,
     movies: DataFrame,

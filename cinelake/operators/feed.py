@@ -113,7 +113,7 @@ def feed_events_missing_from_history(feed: DataFrame, history: DataFrame) -> Dat
         F.col("event_type").alias("h_type"),
         F.col("event_payload").cast("float").alias("h_payload"),
         F.col("timestamp").alias("h_ts"),
-    ).distinct()
+    )
     cond = (
         (F.col("user_id") == F.col("h_user"))
         & (F.col("movie_id") == F.col("h_movie"))

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.checks import KNOWN_TYPES
 from cinelake.operators.clean import dedupe_events, drop_null_keys, event_type_means, impute_payloads
-from cinelake.operators.enrich import enrich_events, enrich_movie_averages, movie_averages, user_averages
+from cinelake.operators.enrich import (
+    enrich_events,
+    enrich_movie_averages,
+    movie_averages,
+    user_and_movie_averages,
+    user_averages,
+)
 from cinelake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from cinelake.schemas import (
     ENRICHED_TABLE_SCHEMA,
@@ -38,8 +44,13 @@ def batch_results(
     dedupe: bool = False,
     broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
     checkpoint_means: bool = True,
+    store_averages: bool = False,
 ) -> dict[str, DataFrame]:
-    """The three batch results in their stored shapes, keyed by table name."""
+    """The three batch results in their stored shapes, keyed by table name.
+
+    ``store_averages`` computes the user and movie averages at once, in one pass
+    over the history, and keeps them in the checkpoint folder; it pays off when both are used.
+    """
     if dedupe:
         events = dedupe_events(events)
     means = event_type_means(events, types=KNOWN_TYPES)
@@ -47,8 +58,13 @@ def batch_results(
         means = reliable_checkpoint(means)
     clean = drop_null_keys(impute_payloads(events, means))
     enriched = enrich_events(clean, movies, broadcast_max_rows)
-    users = user_averages(clean)
-    movies_avg = enrich_movie_averages(movie_averages(clean), movies, broadcast_max_rows=broadcast_max_rows)
+    if store_averages:
+        both = reliable_checkpoint(user_and_movie_averages(clean))
+        users = both.where("of_user").select("user_id", "event_type", "avg_payload")
+        by_movie = both.where("not of_user").select("movie_id", "event_type", "avg_payload")
+    else:
+        users, by_movie = user_averages(clean), movie_averages(clean)
+    movies_avg = enrich_movie_averages(by_movie, movies, broadcast_max_rows=broadcast_max_rows)
     return {
         "alljoined_batch": enriched,
         "usergrouped_batch": users,
@@ -72,7 +88,7 @@ def run_batch_job(
     broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Write the three tables (replacing earlier content); return ``table_name, row_count``."""
-    results = batch_results(events, movies, dedupe, broadcast_max_rows)
+    results = batch_results(events, movies, dedupe, broadcast_max_rows, store_averages=True)
     for name in BATCH_TABLES:
         replace_table(results[name], warehouse, name, _TABLE_SCHEMAS[name])
     return table_row_counts(spark, warehouse, BATCH_TABLES)
@@ -92,7 +108,7 @@ def append_batch_job(
     rows again. Returns ``table_name, rows_before, rows_added, rows_after,
     null_payloads``, the last being the table's rows without a payload after the run.
     """
-    results = batch_results(events, movies)
+    results = batch_results(events, movies, store_averages=True)
     report = []
     for name in BATCH_TABLES:
         payload = "event_payload" if name == "alljoined_batch" else "avg_payload"

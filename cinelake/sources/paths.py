@@ -17,6 +17,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the file or of everything in the folder at ``path``."""
+    files, location = _located(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders right below ``path`` whose write has ended (they hold ``_SUCCESS``)."""
     files, location = _located(spark, path)

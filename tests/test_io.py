@@ -177,9 +177,10 @@ def test_command_line_runner_writes_a_result(spark, small, capsys):
     from cinelake.__main__ import main
     from cinelake.session import RECOMMENDED_CONF
 
-    before = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF}
+    before = {key: spark.conf.get(key, None) for key in [*RECOMMENDED_CONF, "spark.sql.shuffle.partitions"]}
     try:
         main(["daily_active_users", small])
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 200
     finally:
         for key, value in before.items():
             if spark.conf.get(key, None) == value or not spark.conf.isModifiable(key):
