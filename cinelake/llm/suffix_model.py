@@ -7,9 +7,9 @@ size would explain. Distributions are smoothed with those of shorter contexts,
 and each character is scored from the longest state that fits.
 
 A text is its words, A-Z folded, and one end, which is a word without
-characters. Contexts begin at the space before a word, so each distinct word is
-scored once for the whole corpus. A word seen in training is either taken whole,
-as often as it was seen, or spelt out by the tree; a new word is spelt out.
+characters. Without a context, a word seen in training is either taken whole, as
+often as it was seen, or spelt out by the tree; a new word is spelt out. A second
+tree, of words, predicts each word from the words before it.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.suffix_tree import Sequences, grow_tree, sum_values
 from cinelake.llm.words import hash_words, signed, slices, split_words
 from cinelake.session import reliable_checkpoint
 
 DEPTH = 5
 RAREST_CONTEXT = 1e-5
 SMOOTHING = 2.0
-COMMON_WORDS = 200_000
+CONTEXT_WORDS = 2
 _SPACE = 32
 
 
@@ -78,7 +79,7 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(keys), pa.array(n)], ["key", "n"])
 
 
-def grow_tree(words: DataFrame) -> SuffixTree:
+def grow_spelling(words: DataFrame) -> SuffixTree:
     """The tree of ``words`` (``word, known``: how often each occurs in training).
 
     Contexts rarer than ``RAREST_CONTEXT`` of all characters are no states, which
@@ -155,28 +156,11 @@ def _score_words(tree: SuffixTree, tokens: int, unseen: float) -> Callable[[Iter
     return run
 
 
-def _score_texts(hashes: np.ndarray, known: np.ndarray, base: np.ndarray, chance: np.ndarray, end: tuple[int, float, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each text with the sums over its common words, and one for each other word of it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            split = split_words(part.column("text"), lower=True)
-            own = signed(hash_words(split.distinct))
-            place = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
-            common = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
-            text, rows = np.repeat(np.arange(len(part)), np.diff(split.starts)), len(part)
-            held = common[split.codes]
-            at, of = place[split.codes[held]], text[held]
-            sums = [np.bincount(of, weights=x[at], minlength=rows) for x in (known > 0, base, chance)]
-            rest, times = np.unique(text[~held] * len(own) + split.codes[~held], return_counts=True)
-            ids = part.column("row")
-            first = [ids, pa.nulls(rows, pa.int64()), pa.array(np.diff(split.starts) + 1), pa.array(sums[0].astype(np.int64) + int(end[0] > 0)), pa.array(sums[1] + end[1]), pa.array(sums[2] + end[2])]
-            other = [ids.take(pa.array(rest // max(1, len(own)))), pa.array(own[rest % max(1, len(own))]), pa.array(times.astype(np.int64)), *(pa.nulls(len(rest), t) for t in (pa.int64(), pa.float64(), pa.float64()))]
-            names = ["row", "hash", "n", "n_known", "base_score", "score"]
-            yield pa.record_batch(first, names)
-            yield pa.record_batch(other, names)
-
-    return run
+def _read_texts(part: pa.RecordBatch) -> Sequences:
+    """The words of each text and its end."""
+    split = split_words(part.column("text"), lower=True)
+    symbols = np.insert(split.hashes(), split.starts[1:], hash_words(pa.array([""])))
+    return Sequences(symbols, np.repeat(np.arange(len(part)), np.diff(split.starts) + 1), np.asarray(part.column("training").cast(pa.int8())))
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -190,8 +174,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     of the text. Rows that share an id must hold the same text and come out once.
     An empty table gives no rows; without training rows every character is equally likely.
 
-    The ``COMMON_WORDS`` most frequent words, most of any text, are scored where the
-    text is read; only the others are joined with the table of all words.
+    Contexts are up to ``CONTEXT_WORDS`` words before a word, in the same text.
     """
     docs = documents.select("doc_id", F.col("text").cast("string"), F.coalesce("training", F.lit(False)).alias("training"))
     words = docs.select("text", "training").mapInArrow(_word_counts, "word string, n long, known long")
@@ -200,29 +183,13 @@ def score_texts(documents: DataFrame) -> DataFrame:
     tokens, distinct, once = words.agg(F.coalesce(F.sum(known), F.lit(0)), F.count_if(known > 0), F.count_if(known == 1)).first()
     # As large a part of new text as of the training text that occurs once is taken to be new words.
     unseen = min(1.0, (once + 1) / (tokens + 1))
-    scored = reliable_checkpoint(words.mapInArrow(_score_words(grow_tree(words), tokens, unseen), "hash long, n long, known long, chance double"))
+    scored = reliable_checkpoint(words.mapInArrow(_score_words(grow_spelling(words), tokens, unseen), "hash long, n long, known long, chance double"))
     scored = scored.withColumn("base", F.log10((F.col("known") + 1) / F.lit(float(tokens + distinct + 1))))
 
-    # The lowest power of two that at most COMMON_WORDS words reach.
-    sizes = sorted(scored.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect(), reverse=True)
-    least, total = 62, 0
-    for power, count in sizes:
-        total += count
-        if total > COMMON_WORDS:
-            break
-        least = power
-    common = scored.where(F.col("n") >= F.lit(2**least)).toPandas().sort_values("hash")
-    end = scored.where(F.col("hash") == int(signed(hash_words(pa.array([""])))[0])).first()
-    ending = (end["known"], end["base"], end["chance"]) if end else (0, 0.0, 0.0)
-    table = [common["hash"].to_numpy(np.int64), common["known"].to_numpy(np.int64), common["base"].to_numpy(float), common["chance"].to_numpy(float)]
-
-    rows = docs.select(F.col("doc_id").alias("row"), "text")
-    kind = f"row {docs.schema['doc_id'].dataType.simpleString()}, hash long, n long, n_known long, base_score double, score double"
-    parts = rows.mapInArrow(_score_texts(*table, ending), kind)
-    rest = parts.where("hash is not null").select("row", "hash", F.col("n").alias("times"))
-    rest = rest.join(scored.where(F.col("n") < F.lit(2**least)), "hash").select(
-        "row", F.lit(0).cast("long").alias("n"), F.expr("if(known > 0, times, 0)").alias("n_known"), (F.col("times") * F.col("base")).alias("base_score"), (F.col("times") * F.col("chance")).alias("score")
-    )
-    sums = parts.where("hash is null").drop("hash").union(rest).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n", "n_known", "base_score", "score")))
+    symbols = scored.select("hash", F.col("known").alias("n"), (F.col("chance") * float(np.log(10))).alias("low"))
+    none = F.lit(0).cast("long")
+    runs = grow_tree(docs.where("training"), _read_texts, "text", symbols, CONTEXT_WORDS + 1)
+    runs = runs.select("hash", "n", none.alias("known"), F.lit(0.0).alias("base"), (F.col("value") / float(np.log(10))).alias("chance"))
+    sums = sum_values(docs.withColumnRenamed("doc_id", "row"), _read_texts, "text", scored.select(*runs.columns).union(runs), CONTEXT_WORDS + 1)
     flags = docs.select("doc_id", "training").distinct()
-    return flags.join(sums, F.col("doc_id").eqNullSafe(F.col("row"))).select("doc_id", "training", F.col("n").alias("n_tokens"), "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+    return flags.join(sums, F.col("doc_id").eqNullSafe(F.col("row"))).select("doc_id", "training", F.col("size").alias("n_tokens"), "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -146,6 +146,28 @@ def test_base_score_counts_training_words(docs, texts, nothing):
     assert score_texts(nothing.selectExpr("doc_id", "text", "true training")).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    pick, rows = random.Random(4), []
+    for i in range(300):
+        # Made-up sentences in which each word sets the next.
+        start = pick.randrange(20)
+        rows.append((i, " ".join(f"w{(start + k) % 20}" for k in range(30)), True))
+    ordered = rows[0][1].split()
+    rows += [(1000, " ".join(ordered), False), (1001, " ".join(pick.sample(ordered, 30)), False)]
+    score = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    assert score[1000] > score[1001] + 10
+
+
+def test_word_chances_after_a_context_add_up_to_one(spark):
+    pick = random.Random(6)
+    rows = [(i, " ".join(pick.choice(["a b", "a b", "a c", "d"]) for _ in range(20)), True) for i in range(200)]
+    rows += [(1000, "a", False)] + [(1001 + i, f"a {w}", False) for i, w in enumerate("abcd")]
+    score = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    # With the end of the text after each, "a b" is by far the likeliest.
+    assert max(range(1001, 1005), key=score.get) == 1002
+    assert sum(10 ** score[i] for i in range(1000, 1005)) < 1
+
+
 def test_languages_of_unseen_and_mixed_texts(spark, small, nothing):
     docs = spark.read.parquet(f"{os.path.dirname(small)}/sf0.01/documents.parquet")
     model = train_language_model(docs.where("doc_id % 3 <> 1"))
