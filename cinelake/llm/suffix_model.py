@@ -1,10 +1,7 @@
 """A probabilistic suffix tree that scores texts.
 
-The tree predicts each character of a word from the characters before it. A
-state is a context of up to ``DEPTH`` bytes; it is kept where its next-character
-distribution departs from that of the context one byte shorter by more than its
-size would explain. Distributions are smoothed with those of shorter contexts,
-and each character is scored from the longest state that fits.
+A tree of characters predicts each byte of a word from up to ``DEPTH`` bytes
+before it, the word's start among them.
 
 A text is its words, A-Z folded, and one end, which is a word without
 characters. Without a context, a word seen in training is either taken whole, as
@@ -15,7 +12,6 @@ tree, of words, predicts each word from the words before it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,112 +19,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.suffix_tree import Sequences, grow_tree, sum_values
-from cinelake.llm.words import hash_words, signed, slices, split_words
+from cinelake.llm.suffix_tree import Sequences, count_symbols, grow_tree, sum_values
+from cinelake.llm.words import hash_words, mix, signed, slices, split_words
 from cinelake.session import reliable_checkpoint
 
 DEPTH = 5
-RAREST_CONTEXT = 1e-5
-SMOOTHING = 2.0
 CONTEXT_WORDS = 2
-_SPACE = 32
-
-
-@dataclass
-class SuffixTree:
-    """States by context key with their counts, and counts of each state's next bytes."""
-
-    contexts: np.ndarray
-    totals: np.ndarray
-    nexts: np.ndarray
-    counts: np.ndarray
-
-
-def _steps(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth from 0: predicted places, the words they belong to, and keys of context and next byte."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    at = np.arange(1, len(data))
-    word = np.cumsum(data == _SPACE)[at - 1] - 1
-    context = np.zeros(len(at), np.int64)
-    for depth in range(DEPTH + 1):
-        yield at, word, (np.int64(depth) << 48) | (context << 8) | data[at]
-        # One byte further back, unless that passes the space before the word.
-        open_ = at - depth - 1 >= 0
-        if depth:
-            open_ &= data[at - depth] != _SPACE
-        at, word, context = at[open_], word[open_], context[open_]
-        context = context | (data[at - depth - 1] << (8 * depth))
-
-
-def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return keys, np.bincount(place, weights=np.concatenate([n for _, n in held])).astype(np.int64)
-
-    for part in slices(batches, "word"):
-        times = np.asarray(part.column("known"), dtype=np.float64)
-        for _, word, key in _steps([w.encode() for w in part.column("word").to_pylist()]):
-            keys, place = np.unique(key, return_inverse=True)
-            held.append((keys, np.bincount(place, weights=times[word])))
-        if sum(len(k) for k, _ in held) > 2_000_000:
-            held = [merged()]
-    if held:
-        keys, n = merged()
-        yield pa.record_batch([pa.array(keys), pa.array(n)], ["key", "n"])
-
-
-def grow_spelling(words: DataFrame) -> SuffixTree:
-    """The tree of ``words`` (``word, known``: how often each occurs in training).
-
-    Contexts rarer than ``RAREST_CONTEXT`` of all characters are no states, which
-    bounds the tree whatever the corpus. Only those left come to Spark's driver.
-    """
-    counts = words.where("known > 0").mapInArrow(_count_steps, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counts = reliable_checkpoint(counts.withColumn("context", F.shiftright("key", 8)))
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"))
-    everything = totals.where("context = 0").first()
-    least = RAREST_CONTEXT * (everything["total"] if everything else 0)
-    rows = counts.join(totals.where(F.col("total") >= least), "context").select("key", "n", "context", "total").toPandas().sort_values("key")
-    key, n, context = (rows[c].to_numpy(np.int64) for c in ("key", "n", "context"))
-    contexts, first, place = np.unique(context, return_index=True, return_inverse=True)
-    totals = rows["total"].to_numpy(np.int64)[first]
-    depth, text = contexts >> 40, contexts & ((1 << 40) - 1)
-    parent = np.where(depth > 0, ((depth - 1) << 40) | (text & ((1 << (8 * np.maximum(depth - 1, 0))) - 1)), -1)
-    # Divergence of each context from the one below it, times its size, against the usual cost of its figures.
-    above = np.searchsorted(key, (parent[place] << 8) | (key & 255))
-    inner = depth[place] > 0
-    upper = np.searchsorted(contexts, parent)
-    gain = np.zeros(len(key))
-    gain[inner] = n[inner] * np.log(n[inner] / totals[place[inner]] * totals[upper[place[inner]]] / n[above[inner]])
-    keep = np.bincount(place, weights=gain, minlength=len(contexts)) > 0.5 * np.log(max(2, totals.max(initial=2))) * np.bincount(place, minlength=len(contexts))
-    keep |= depth == 0
-    for level in range(DEPTH, 0, -1):
-        keep[upper[(depth == level) & keep]] = True
-    return SuffixTree(contexts[keep], totals[keep], key[keep[place]], n[keep[place]])
-
-
-def log10_words(tree: SuffixTree, words: list[bytes]) -> np.ndarray:
-    """Log10-probability of each word with the space that ends it."""
-    if not words:
-        return np.zeros(0)
-    chance = word_of = None
-    for at, word, key in _steps(words):
-        if chance is None:
-            chance, word_of = np.full(len(at) + 1, 1 / 256), word
-            state = np.ones(len(at) + 1, bool)
-        place = np.minimum(np.searchsorted(tree.contexts, key >> 8), max(0, len(tree.contexts) - 1))
-        hit = state[at] & (tree.contexts[place] == key >> 8) if len(tree.contexts) else np.zeros(len(at), bool)
-        state[:] = False
-        at, place, key = at[hit], place[hit], key[hit]
-        state[at] = True
-        if not len(at):
-            break
-        seen = np.minimum(np.searchsorted(tree.nexts, key), len(tree.nexts) - 1)
-        n = np.where(tree.nexts[seen] == key, tree.counts[seen], 0)
-        chance[at] = (n + SMOOTHING * chance[at]) / (tree.totals[place] + SMOOTHING)
-    return np.bincount(word_of, weights=np.log10(chance[1:]), minlength=len(words))
+_START = 256
+
+
+def _symbol_keys(values: np.ndarray) -> np.ndarray:
+    return mix(values.astype(np.uint64) + np.uint64(1))
+
+
+def _read_spelling(part: pa.RecordBatch) -> Sequences:
+    """A start, the bytes of each word, and the space that ends it."""
+    sizes = np.asarray(pc.binary_length(part.column("word")), dtype=np.int64) + 1
+    data = np.frombuffer(b"".join(w.encode() + b" " for w in part.column("word").to_pylist()), np.uint8)
+    symbols = np.insert(data.astype(np.int64), np.cumsum(sizes) - sizes, _START)
+    return Sequences(_symbol_keys(symbols), np.repeat(np.arange(len(part)), sizes + 1), np.asarray(part.column("known"), dtype=np.float64))
+
+
+def spell_words(words: DataFrame) -> DataFrame:
+    """``row, score``: log10-probability of each word of ``words`` (``word, known``: how often it occurs in training) with the space that ends it."""
+    seen = {r["hash"]: r["n"] for r in count_symbols(words.where("known > 0"), _read_spelling, "word").collect()}
+    keys = signed(_symbol_keys(np.arange(_START + 1))).tolist()
+    starts = seen.get(keys[_START], 0)
+    total = sum(seen.values()) - starts + _START
+    # Every word has a start, so that costs nothing.
+    lows = [(k, seen.get(k, 0), float(np.log((seen.get(k, 0) + 1) / total))) for k in keys[:_START]] + [(keys[_START], starts, 0.0)]
+    symbols = words.sparkSession.createDataFrame(lows, "hash long, n long, low double")
+    runs = grow_tree(words.where("known > 0"), _read_spelling, "word", symbols, DEPTH + 1)
+    values = symbols.withColumnRenamed("low", "value").union(runs)
+    return sum_values(words.withColumn("row", F.col("word")), _read_spelling, "word", _as_chances(values), DEPTH + 1).select("row", "score")
+
+
+def _as_chances(values: DataFrame) -> DataFrame:
+    """Values of runs in the columns of scored words."""
+    return values.select("hash", "n", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("value") / float(np.log(10))).alias("chance"))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +70,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([""]), pa.array([len(part)]), pa.array([ends])], ["word", "n", "known"])
 
 
-def _score_words(tree: SuffixTree, tokens: int, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score_words(tokens: int, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "word"):
-            words = [w.encode() for w in part.column("word").to_pylist()]
             known = np.asarray(part.column("known"), dtype=np.float64)
             with np.errstate(divide="ignore"):
                 whole = np.log((1 - unseen) * known / max(1, tokens))
-            spelt = np.log(unseen) + np.log(10) * log10_words(tree, words)
+            spelt = np.log(unseen) + np.log(10) * np.asarray(part.column("score"))
             chance = np.logaddexp(whole, spelt) / np.log(10)
             yield pa.record_batch([pa.array(signed(hash_words(part.column("word")))), part.column("n"), part.column("known"), pa.array(chance)], ["hash", "n", "known", "chance"])
 
@@ -183,13 +110,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     tokens, distinct, once = words.agg(F.coalesce(F.sum(known), F.lit(0)), F.count_if(known > 0), F.count_if(known == 1)).first()
     # As large a part of new text as of the training text that occurs once is taken to be new words.
     unseen = min(1.0, (once + 1) / (tokens + 1))
-    scored = reliable_checkpoint(words.mapInArrow(_score_words(grow_spelling(words), tokens, unseen), "hash long, n long, known long, chance double"))
+    scored = reliable_checkpoint(words.join(spell_words(words), F.col("word") == F.col("row")).mapInArrow(_score_words(tokens, unseen), "hash long, n long, known long, chance double"))
     scored = scored.withColumn("base", F.log10((F.col("known") + 1) / F.lit(float(tokens + distinct + 1))))
 
     symbols = scored.select("hash", F.col("known").alias("n"), (F.col("chance") * float(np.log(10))).alias("low"))
-    none = F.lit(0).cast("long")
-    runs = grow_tree(docs.where("training"), _read_texts, "text", symbols, CONTEXT_WORDS + 1)
-    runs = runs.select("hash", "n", none.alias("known"), F.lit(0.0).alias("base"), (F.col("value") / float(np.log(10))).alias("chance"))
+    runs = _as_chances(grow_tree(docs.where("training"), _read_texts, "text", symbols, CONTEXT_WORDS + 1))
     sums = sum_values(docs.withColumnRenamed("doc_id", "row"), _read_texts, "text", scored.select(*runs.columns).union(runs), CONTEXT_WORDS + 1)
     flags = docs.select("doc_id", "training").distinct()
     return flags.join(sums, F.col("doc_id").eqNullSafe(F.col("row"))).select("doc_id", "training", F.col("size").alias("n_tokens"), "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -59,6 +59,19 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[keys & np.uint64(FILTER_SLOTS - 1)] >> (keys >> np.uint64(58))) & np.uint64(1) > 0
 
 
+def count_symbols(rows: DataFrame, read: Reader, column: str) -> DataFrame:
+    """``hash, n``: how often each symbol occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, column):
+            found = read(part)
+            keys, place = np.unique(found.symbols, return_inverse=True)
+            n = np.bincount(place, weights=found.times[found.owner], minlength=len(keys)).astype(np.int64)
+            yield pa.record_batch([pa.array(signed(keys)), pa.array(n)], ["hash", "n"])
+
+    return rows.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
 def _count_runs(read: Reader, column: str, size: int, repeated: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs whose parts one symbol shorter both occur again; no other run can."""
 

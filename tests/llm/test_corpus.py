@@ -19,7 +19,7 @@ from cinelake.llm.neighbours import nearest_neighbours
 from cinelake.llm.packing import packing_plan, pack_documents
 from cinelake.llm.queries import tokenizer_definition
 from cinelake.llm.repeats import remove_repeats
-from cinelake.llm.suffix_model import score_texts
+from cinelake.llm.suffix_model import score_texts, spell_words
 from cinelake.llm.url_rules import judge_urls
 from cinelake.session import new_run_dir
 
@@ -168,6 +168,12 @@ def test_word_chances_after_a_context_add_up_to_one(spark):
     assert sum(10 ** score[i] for i in range(1000, 1005)) < 1
 
 
+def test_rare_contexts_of_a_large_corpus_are_kept(spark):
+    words = spark.createDataFrame([("aaaa", 10_000_000), ("qzvx", 50)], "word string, known long")
+    score = {r["row"]: r["score"] for r in spell_words(words).collect()}
+    assert score["qzvx"] == pytest.approx(np.log10(50 / 10_000_050), abs=0.5)
+
+
 def test_languages_of_unseen_and_mixed_texts(spark, small, nothing):
     docs = spark.read.parquet(f"{os.path.dirname(small)}/sf0.01/documents.parquet")
     model = train_language_model(docs.where("doc_id % 3 <> 1"))
