@@ -38,8 +38,12 @@ LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)(\.[a-z]+)?$"
 def _find(vocabulary: np.ndarray, weight: np.ndarray, unknown: float, templates: list[tuple[str, list[int]]], near: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     matrix = np.stack([np.bincount(codes, minlength=len(vocabulary)) * weight for _, codes in templates])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    # Only lines with a statement's rarer words, those in less than about a twentieth of all texts, are compared.
-    telling = weight > np.log(20) + 1
+    # A line can only be near a statement if it has one of its heaviest words: the others together are too light.
+    telling = np.zeros(len(vocabulary), bool)
+    for share in matrix**2:
+        order = np.argsort(-share, kind="stable")
+        rest = 1 - np.cumsum(share[order])
+        telling[order[: 1 + np.argmax(rest < near**2 - 1e-9)]] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -260,6 +260,14 @@ def test_licences_are_stated_or_inherited(spark):
     assert len(found) == 8
 
 
+def test_licences_are_found_however_common(spark):
+    kind = "doc_id long, path string, text string"
+    rows = [(i, f"d{i}/LICENSE", "code\nReleased under the MIT License." if i % 3 == 0 else "the code of this work") for i in range(300)]
+    for table in (rows, rows[:3]):
+        found = scan_licenses(spark.createDataFrame(table, kind)).collect()
+        assert {r["doc_id"]: r["license"] for r in found} == {i: None if i % 3 else "MIT" for i, _, _ in table}
+
+
 def test_kept_words_digest_matches_the_text(spark, small):
     from cinelake.llm.queries import documents_without_repeats
 
