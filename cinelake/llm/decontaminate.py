@@ -125,16 +125,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _search(vocabulary: Vocabulary, items: list[_Item], near: float, share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    known = [np.searchsorted(vocabulary.hashes, np.array(x.words, np.uint64)) for x in items]
+    # No passage holds much of a long item, so each of its own passages is searched as well.
+    known, item_of = [], []
+    for i, item in enumerate(items):
+        codes = np.searchsorted(vocabulary.hashes, np.array(item.words, np.uint64))
+        parts = [codes[a : a + PASSAGE] for a in range(0, len(codes), PASSAGE)] if len(codes) > PASSAGE else []
+        for part in [codes, *parts]:
+            if vocabulary.weight[part].any():
+                known.append(part)
+                item_of.append(i)
     targets = _unit(np.stack([(vocabulary.weight[k][:, None] * vocabulary.latent[k]).sum(axis=0) for k in known])).astype(np.float32)
     mass = np.array([(vocabulary.weight[np.unique(k)] ** 2).sum() for k in known])
     weighted = (vocabulary.weight[:, None] * vocabulary.latent).astype(np.float32)
     half = PASSAGE // 2
 
-    def candidates(starts: np.ndarray, codes: np.ndarray) -> dict[tuple[int, int], list[int]]:
+    def candidates(starts: np.ndarray, codes: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """Texts and items near some passage of them, each with the first words of those passages."""
         at = np.flatnonzero((codes >= 0) & (vocabulary.weight[codes] > 0))
-        found: dict[tuple[int, int], list[int]] = {}
+        found: dict[tuple[int, int], set[int]] = {}
         if not len(at):
             return found
         text = np.searchsorted(starts, at, "right") - 1
@@ -159,9 +167,11 @@ def _search(vocabulary: Vocabulary, items: list[_Item], near: float, share: floa
             vectors = np.add.reduceat(weighted[term[ends[a] : ends[last]]], new[a:last] - new[a])
             passages = vectors[rows - a]
             passages[follows[rows]] += vectors[rows[follows[rows]] - a + 1]
-            near_by = (_unit(passages) @ targets.T >= near) & (heavy[rows][:, None] >= 0.2 * mass)
-            for row, item in np.argwhere(near_by).tolist():
-                found.setdefault((int(text[rows[row]]), item), []).append(int(first[rows[row]]))
+            passages = _unit(passages)
+            for t in range(0, len(targets), ITEMS_AT_ONCE):
+                near_by = (passages @ targets[t : t + ITEMS_AT_ONCE].T >= near) & (heavy[rows][:, None] >= 0.2 * mass[t : t + ITEMS_AT_ONCE])
+                for row, target in np.argwhere(near_by).tolist():
+                    found.setdefault((int(text[rows[row]]), item_of[t + target]), set()).add(int(first[rows[row]]))
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -207,6 +207,15 @@ def test_reworded_items_are_found_and_clean_texts_left(spark, small, nothing):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_long_items_are_found_word_for_word(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    pick = random.Random(8)
+    passages = [" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(400)) for _ in range(3)]
+    rows = [(10_000 + i, f"before {text} after") for i, text in enumerate(passages)]
+    found = find_benchmark_items(docs.union(spark.createDataFrame(rows, docs.schema)), spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["shared"]) for r in found.collect()) == [(10_000 + i, i, 1.0) for i in range(3)]
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 4, 2], [2, 9, 1, 3, 2, 4]) == 3
     assert common_subsequence([], [1]) == common_subsequence([1], []) == 0
