@@ -1,13 +1,15 @@
 """Licences of files: stated in their text, or inherited from the nearest folder that has one.
 
-Lines of a text are compared with known licence statements by TF-IDF cosine,
-with weights from the corpus itself. A licence file speaks for its folder and all
+A whole text is compared with full licence texts, each of its blocks with licence
+headers, and each line with one-line statements, all by TF-IDF cosine with weights
+from the corpus itself. A licence file speaks for its folder and all
 folders below, up to the next licence file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,38 +34,57 @@ STATEMENTS = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Proprietary": ["All rights reserved."],
 }
+# Full texts and standard headers of licences, in files named by identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+# Signs without a letter or digit, such as those before comments, are no words.
+SPOKEN = r"[\pL\pN]"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)(\.[a-z]+)?$"
 
 
-def _find(vocabulary: np.ndarray, weight: np.ndarray, unknown: float, templates: list[tuple[str, list[int]]], near: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    matrix = np.stack([np.bincount(codes, minlength=len(vocabulary)) * weight for _, codes in templates])
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    # A line can only be near a statement if it has one of its heaviest words: the others together are too light.
-    telling = np.zeros(len(vocabulary), bool)
-    for share in matrix**2:
-        order = np.argsort(-share, kind="stable")
-        rest = 1 - np.cumsum(share[order])
-        telling[order[: 1 + np.argmax(rest < near**2 - 1e-9)]] = True
+def read_texts(kind: str) -> list[tuple[str, str]]:
+    """Identifier and text of each licence in the folder ``kind``."""
+    return [(p.stem, p.read_text()) for p in sorted((TEXTS / kind).glob("*.txt"))]
+
+
+def _find(vocabulary: np.ndarray, weight: np.ndarray, unknown: float, templates: list[list[tuple[str, np.ndarray]]], near: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``templates`` has those for whole texts, for blocks and for lines, each as words; the first kind with a match decides."""
+
+    def scaled(codes: np.ndarray) -> np.ndarray:
+        vector = np.bincount(codes[codes >= 0], minlength=len(vocabulary)) * weight
+        return vector / np.linalg.norm(vector) * weight
+
+    kinds = [[(name, scaled(codes)) for name, codes in kind] for kind in templates]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             lines = pc.split_pattern(pc.fill_null(part.column("text"), ""), "\n")
             split = split_words(lines.flatten(), lower=True)
             codes = term_codes(split, vocabulary)
-            line = np.repeat(np.arange(len(split.starts) - 1), np.diff(split.starts))
-            worth = np.unique(line[(codes >= 0) & telling[codes]])
-            best: dict[int, tuple[float, str]] = {}
-            row_of = np.searchsorted(np.asarray(lines.offsets) - lines.offsets[0].as_py(), worth, "right") - 1
-            for row, k in zip(row_of.tolist(), worth.tolist()):
-                own = codes[split.starts[k] : split.starts[k + 1]]
-                vector = np.bincount(own[own >= 0], minlength=len(vocabulary)) * weight
-                # Words of no statement count towards the line's length, each as a word of its own.
-                size = np.sqrt((vector**2).sum() + (own < 0).sum() * unknown**2)
-                scores = matrix @ vector / size
-                if scores.max() >= near:
-                    best[row] = max(best.get(row, (0.0, "")), (float(scores.max()), templates[int(scores.argmax())][0]))
-            found = [best.get(i, (None, None)) for i in range(len(part))]
-            yield pa.record_batch([part.column("doc_id"), part.column("path"), pa.array([x for _, x in found], pa.string()), pa.array([s for s, _ in found], pa.float64())], ["doc_id", "path", "stated", "similarity"])
+            spoken = np.asarray(pc.match_substring_regex(split.distinct, SPOKEN))[split.codes]
+            counts = np.diff(split.starts)
+            row = np.repeat(np.arange(len(part)), np.diff(np.asarray(lines.offsets)))
+            # A block ends at an empty line and at the end of its text.
+            block = np.cumsum((counts == 0) | (np.diff(row, prepend=-1) > 0))
+            known, other = np.flatnonzero(codes >= 0), np.flatnonzero((codes < 0) & spoken)
+            best, stated = np.zeros(len(part)), np.full(len(part), None, object)
+            for kind, unit_of in zip(kinds, (row, block, np.arange(len(row)))):
+                unit_of_word = np.repeat(unit_of, counts)
+                units = int(unit_of.max(initial=0)) + 1
+                row_of = np.zeros(units, np.int64)
+                row_of[unit_of] = row
+                pairs, times = np.unique(unit_of_word[known] * len(vocabulary) + codes[known], return_counts=True)
+                # Words of no licence count towards the length, each as a word of its own.
+                size = np.bincount(pairs // len(vocabulary), weights=(times * weight[pairs % len(vocabulary)]) ** 2, minlength=units)
+                size = np.sqrt(size + np.bincount(unit_of_word[other], minlength=units) * unknown**2)
+                open_ = best == 0
+                for name, template in kind:
+                    score = np.bincount(unit_of_word[known], weights=template[codes[known]], minlength=units) / np.maximum(size, 1e-12)
+                    at = np.flatnonzero(score >= near)
+                    own = np.zeros(len(part))
+                    np.maximum.at(own, row_of[at], score[at])
+                    better = open_ & (own > 0) & (own >= best - 1e-12)
+                    best[better], stated[better] = own[better], name
+            yield pa.record_batch([part.column("doc_id"), part.column("path"), pa.array(stated, pa.string()), pa.array(best, pa.float64(), mask=best == 0)], ["doc_id", "path", "stated", "similarity"])
 
     return run
 
@@ -71,8 +92,10 @@ def _find(vocabulary: np.ndarray, weight: np.ndarray, unknown: float, templates:
 def scan_licenses(files: DataFrame, statements: dict[str, list[str]] | None = None, near: float = 0.75) -> DataFrame:
     """``doc_id, path, license, similarity, inherited_from`` for every row of ``files`` (``doc_id, path, text``).
 
-    ``license`` is the statement nearest to some line of the text, at a cosine of
-    ``near`` or more; of equally near ones the last in order. A file without one takes
+    ``license`` is the licence whose full text is nearest to the whole text, at a cosine
+    of ``near`` or more. Without one it is that of the header or full text nearest to some
+    block of lines, or else that of the statement nearest to some line. Of equally near
+    ones the last in order speaks. A file without one takes
     that of the licence file (``LICENSE``, ``COPYING``, ...) in its own folder or
     the nearest above, and ``inherited_from`` names that folder (empty for the top).
     Where a folder has several licence files, the nearest match speaks, then the
@@ -82,12 +105,15 @@ def scan_licenses(files: DataFrame, statements: dict[str, list[str]] | None = No
     """
     rows = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
     listed = [(name, line) for name, lines in sorted((statements or STATEMENTS).items()) for line in lines]
-    split = split_words(pa.array([line for _, line in listed]), lower=True)
-    vocabulary = np.unique(terms_of(split.distinct))
+    full = read_texts("full")
+    kinds = [full, sorted(full + read_texts("headers")), listed]
+    split = split_words(pa.array([text for kind in kinds for _, text in kind]), lower=True)
+    vocabulary = np.unique(terms_of(split.distinct.filter(pc.match_substring_regex(split.distinct, SPOKEN))))
     seen, total = document_counts(rows.where("text is not null"), vocabulary)
     weight = np.log((1 + total) / (1 + seen)) + 1
     codes = term_codes(split, vocabulary)
-    templates = [(name, codes[a:b].tolist()) for (name, _), a, b in zip(listed, split.starts[:-1], split.starts[1:])]
+    words = iter(np.split(codes, split.starts[1:-1]))
+    templates = [[(name, next(words)) for name, _ in kind] for kind in kinds]
     kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, path string, stated string, similarity double"
     stated = reliable_checkpoint(rows.mapInArrow(_find(vocabulary, weight, float(np.log(1 + total) + 1), templates, near), kind))
 

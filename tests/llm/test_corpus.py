@@ -14,7 +14,7 @@ from cinelake.llm.decontaminate import common_subsequence, find_benchmark_items
 from cinelake.llm.id_store import PerfectHash, read_ids, write_ids
 from cinelake.llm.jaccard import near_duplicates
 from cinelake.llm.language import LanguageModel, identify_languages, train_language_model
-from cinelake.llm.licenses import scan_licenses
+from cinelake.llm.licenses import read_texts, scan_licenses
 from cinelake.llm.neighbours import nearest_neighbours
 from cinelake.llm.packing import packing_plan, pack_documents
 from cinelake.llm.queries import tokenizer_definition
@@ -277,6 +277,17 @@ def test_licences_are_found_however_common(spark):
         assert {r["doc_id"]: r["license"] for r in found} == {i: None if i % 3 else "MIT" for i, _, _ in table}
 
 
+def test_whole_licence_files_and_headers_are_known(spark):
+    # Made-up holders and code around the real licence texts.
+    full = [(n, f"{n}/LICENSE", f"Copyright (c) 2020 Some Holder\nAll rights reserved.\n\n{t}") for n, t in read_texts("full")]
+    heads = [(n, f"code/{n}.c", "/*\n" + "".join(f" * {x}\n" for x in t.splitlines()) + " */\n\n" + "int main() { return 0; }\n" * 9) for n, t in read_texts("headers")]
+    inside = [(n, f"{n}/src/a.c", "int x;") for n, _ in read_texts("full")]
+    fill = [(None, f"f/{i}.txt", "some other text of the corpus") for i in range(100)]
+    found = scan_licenses(spark.createDataFrame(full + heads + inside + fill, "doc_id string, path string, text string")).collect()
+    assert len(found) == len(full + heads + inside + fill)
+    assert [tuple(r) for r in found if r["license"] != r["doc_id"]] == []
+
+
 def test_kept_words_digest_matches_the_text(spark, small):
     from cinelake.llm.queries import documents_without_repeats
 
