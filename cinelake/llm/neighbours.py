@@ -65,7 +65,7 @@ def _leaves(normals: np.ndarray, middles: np.ndarray, longest: float) -> Callabl
     return run
 
 
-def _probes(normals: np.ndarray, middles: np.ndarray, searched: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _probes(normals: np.ndarray, middles: np.ndarray, longest: float, searched: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     trees, nodes = middles.shape
 
     def walk(margins: list[list[float]]) -> list[int]:
@@ -85,7 +85,8 @@ def _probes(normals: np.ndarray, middles: np.ndarray, searched: int) -> Callable
             for low in range(0, len(frame), 200):
                 part = frame.iloc[low : low + 200]
                 vectors = np.stack(part["vector"]).astype(float)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                # As long as the filed vectors, whose scale the middles have.
+                vectors *= longest / np.linalg.norm(vectors, axis=1, keepdims=True)
                 margins = np.einsum("qd,tnd->qtn", vectors, normals[:, :, :-1], optimize=True) - middles
                 yield part.assign(leaf=[walk(m) for m in margins.tolist()]).explode("leaf").astype({"leaf": "int64"})
 
@@ -151,7 +152,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     filed = classes.select("first", "vector").mapInPandas(_leaves(normals, middles, longest), "first long, vector array<float>, leaf long")
     asked = usable(queries)
     distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("first"))
-    probes = distinct.select("first", "vector").mapInPandas(_probes(normals, middles, SEARCHED_LEAVES), "first long, vector array<float>, leaf long")
+    probes = distinct.select("first", "vector").mapInPandas(_probes(normals, middles, longest, SEARCHED_LEAVES), "first long, vector array<float>, leaf long")
     near = probes.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInPandas(_compare(count + 1), "query long, first long, score double")
     near = near.groupBy("query", "first").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "first")

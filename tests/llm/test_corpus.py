@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from cinelake.llm.id_store import PerfectHash, read_ids, write_ids
 from cinelake.llm.jaccard import near_duplicates
 from cinelake.llm.language import LanguageModel, identify_languages, train_language_model
 from cinelake.llm.licenses import read_texts, scan_licenses
-from cinelake.llm.neighbours import nearest_neighbours
+from cinelake.llm.neighbours import _plant, _probes, _with_length, nearest_neighbours
 from cinelake.llm.packing import packing_plan, pack_documents
 from cinelake.llm.queries import tokenizer_definition
 from cinelake.llm.repeats import remove_repeats
@@ -242,6 +243,19 @@ def test_neighbours_reach_most_of_the_nearest(spark):
     assert nearest_neighbours(table.limit(0), table, 10).count() == 0
 
 
+def test_searched_leaves_do_not_depend_on_scale():
+    random_ = np.random.default_rng(5)
+    vectors = random_.standard_normal((4000, 16)) + 1
+    searched = []
+    for scale in (1 / 64, 1, 64):
+        longest = scale * np.linalg.norm(vectors, axis=1).max()
+        trees = _plant(_with_length(vectors * scale, longest), 7, 4)
+        asked = pd.DataFrame({"first": range(50), "vector": list(vectors[:50] * scale)})
+        # 20 of 512 leaves.
+        searched.append(next(_probes(*trees, longest, 20)(iter([asked])))["leaf"].tolist())
+    assert searched[0] == searched[1] == searched[2]
+
+
 def test_url_rules(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
     urls = {
