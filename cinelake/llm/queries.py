@@ -13,12 +13,16 @@ from cinelake.llm.jaccard import near_duplicates
 from cinelake.llm.language import identify_languages, train_language_model
 from cinelake.llm.neighbours import nearest_neighbours
 from cinelake.llm.packing import pack_documents
+from cinelake.llm.quality import score_quality, train_quality_model
 from cinelake.llm.repeats import remove_repeats
+from cinelake.llm.spelling import count_words, group_spellings
 from cinelake.llm.suffix_model import score_texts
 from cinelake.llm.tokens import read_definition
 from cinelake.llm.url_rules import judge_urls
+from cinelake.llm.whitening import whiten_embeddings
 from cinelake.session import new_run_dir
 
+LEAST_QUALITY = 0.3
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 TOKENIZER = "word_bpe_49k.json"
 
@@ -90,3 +94,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates each document belongs to."""
     return near_duplicates(_table(spark, folder, "documents"), words=5, percent=80)
+
+
+def spelling_groups(documents: DataFrame) -> DataFrame:
+    """Spelling variants among the words of ``documents``, each with its usual form."""
+    return group_spellings(count_words(documents))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its four strongest directions, each scaled to variance 1."""
+    white = whiten_embeddings(_table(spark, folder, "embeddings"), 4)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels; the other fifth is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(5) == 0
+    scored = score_quality(docs, train_quality_model(docs, _table(spark, folder, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
