@@ -41,13 +41,14 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of every filter position of all texts, and the position at which each half chunk starts, by text.
 
     Texts are padded with zero bytes to whole half chunks, with two at least.
+    The padding in front keeps the last window of one text clear of the next.
     """
-    span = HALF * STRIDE
-    halves = [max(2, -(-len(t) // span)) for t in texts]
+    span, lead = HALF * STRIDE, WIDTH - STRIDE
+    halves = [max(2, -(-(lead + len(t)) // span)) for t in texts]
     data = np.zeros(sum(halves) * span + WIDTH, np.uint8)
     at = np.concatenate(([0], np.cumsum(halves)))
-    for text, begin in zip(texts, at):
-        data[begin * span : begin * span + len(text)] = np.frombuffer(text, np.uint8)
+    for text, begin in zip(texts, at * span + lead):
+        data[begin : begin + len(text)] = np.frombuffer(text, np.uint8)
     return np.lib.stride_tricks.sliding_window_view(data, WIDTH)[: at[-1] * span : STRIDE], at
 
 

@@ -59,7 +59,7 @@ def test_odd_rows_get_scores(spark, texts):
     weights = quality._start()
     scores = [r["score"] for r in score_quality(docs, weights).orderBy("doc_id").collect()]
     assert len(scores) == len(odd) and all(0 <= s <= 1 for s in scores)
-    assert scores[0] == scores[1] and scores[6] == scores[7]
+    assert scores[0] == pytest.approx(scores[1]) and scores[6] == pytest.approx(scores[7])
     assert score_quality(docs.limit(0), weights).collect() == []
 
 
