@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cinelake.session import reliable_checkpoint
 
 LEAST_STEPS = 64
+_TASK_BYTES = 64 << 20
 _ROUNDING = np.finfo(float).eps
 
 
@@ -148,6 +149,8 @@ def fit_whitening(vectors: DataFrame, count: int = 4) -> Whitening | None:
     parts = blocks.mapInArrow(_column_sums(width), "place long, total string, n long")
     found = sorted(parts.groupBy("place").agg(F.sum(F.col("total").cast("decimal(38,0)")), F.sum("n")).collect())
     rows, sums = found[0][2], [int(total) for _, total, _ in found]
+    # Every step reads all blocks: few large tasks, not one for each part of the shuffle before.
+    blocks = blocks.coalesce(max(1, -(-rows * width * 8 // _TASK_BYTES)))
     mean = np.array([total / rows for total in sums])
 
     def products(z: np.ndarray) -> tuple[float, np.ndarray]:
