@@ -54,13 +54,14 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--topic", help="topic of feed records")
     live.add_argument("--landing", help="folder in which record files land, in place of a topic")
     live.add_argument("--every", default="10 seconds", help="how often to look for new records")
+    live.add_argument("--count-late", action="store_true", help="also count the rows that come too late for the averages")
     args = parser.parse_args(argv)
     if args.job == "serve_stream_job" and not (args.warehouse and (args.landing or (args.servers and args.topic))):
         parser.error("serve_stream_job needs --warehouse and either --landing or --servers and --topic")
     spark = build_session()
     if args.job == "serve_stream_job":
         records = record_file_stream(spark, args.landing) if args.landing else kafka_feed_stream(spark, args.servers, args.topic)
-        serve_stream_job(spark, records, read_movies(spark, args.folder), args.warehouse, args.every)
+        serve_stream_job(records, read_movies(spark, args.folder), args.warehouse, args.every, args.count_late)
         return
     partitions = shuffle_partitions_for(stored_bytes(spark, args.folder))
     if int(spark.conf.get("spark.sql.shuffle.partitions")) < partitions:

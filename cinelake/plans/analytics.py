@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import activity, ratings
 from cinelake.operators.clean import clean_events
+from cinelake.operators.next_movies import next_movies
+from cinelake.operators.sql import sql_over
 from cinelake.sources.tables import read_events, read_movies
 
 
@@ -132,3 +134,22 @@ def watch_completion_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def user_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each user's mean rating between the first and second half of their rating span."""
     return ratings.user_rating_drift(read_events(spark, folder))
+
+
+def next_movie_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten movies most often watched next after each movie."""
+    return next_movies(read_events(spark, folder), most=10)
+
+
+# Activity by hour of the day for one event type, which the caller names.
+HOURLY_ACTIVITY = """
+SELECT hour(timestamp) AS hour, count(*) AS events, avg(event_payload) AS mean_payload
+FROM {events}
+WHERE event_type = :event_type
+GROUP BY hour(timestamp)
+"""
+
+
+def sql_over_events(spark: SparkSession, folder: str, statement: str = HOURLY_ACTIVITY, event_type: str = "watch") -> DataFrame:
+    """A user's own SQL statement over the history, with its value passed apart from the text; here activity by UTC hour."""
+    return sql_over(spark, statement, {"event_type": event_type}, events=read_events(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import quality
+from cinelake.operators.catalogue import repair_catalogue
 from cinelake.session import new_run_dir
 from cinelake.sinks.tables import read_table, replace_table
 from cinelake.sources.tables import read_events, read_movies
@@ -48,3 +49,8 @@ def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
     split_quarantine(quality.classify_events(read_events(spark, folder), read_movies(spark, folder)), warehouse)
     valid = read_table(spark, warehouse, "valid_events").withColumn("reason", F.lit(None).cast("string"))
     return valid.unionByName(read_table(spark, warehouse, "quarantined_events"))
+
+
+def repaired_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue with one row per movie id and one spelling per language."""
+    return repair_catalogue(read_movies(spark, folder))

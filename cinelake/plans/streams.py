@@ -76,6 +76,12 @@ def stream_sliding_movie_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, "sliding", sq.sliding_movie_ratings(_feed_events(spark, folder)))
 
 
+def stream_hot_movie_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in which a movie is watched over ten times as often as in the hour before."""
+    watches = _feed_events(spark, folder)
+    return _run(spark, "hot-movies", sq.hot_movie_alerts(watches, factor=10))
+
+
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Viewing sessions per user from the feed."""
     return _run(spark, "sessions", sq.user_sessions(_feed_events(spark, folder)))

@@ -3,26 +3,15 @@
 Appends match columns by name; table columns absent from the result stay
 NULL. Results should be given their stored shape first
 (:func:`cinelake.schemas.conform_to_schema`), because a database may round
-or truncate doubles written into integer columns. JDBC appends are
-at-least-once when a write is retried.
+or truncate doubles written into integer columns. A retried append is stored
+twice; :mod:`cinelake.sinks.batches` keeps streaming results free of that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], mode: str = "append") -> None:
     """Write ``df`` to ``table`` (``mode`` append, or overwrite to replace the content)."""
     df.write.jdbc(url, table, mode=mode, properties=properties)
-
-
-def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler appending each micro-batch to ``table``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_jdbc(batch, url, table, properties)
-
-    return write

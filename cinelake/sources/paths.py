@@ -1,4 +1,4 @@
-"""Questions about folders, answered by whatever store Spark reads them from."""
+"""Folders, in whatever store Spark reads them from."""
 
 from __future__ import annotations
 
@@ -30,3 +30,9 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
         return []
     names = [entry.getPath().getName() for entry in files.listStatus(location) if entry.isDirectory()]
     return [name for name in names if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete the folder at ``path`` with all it holds. Only for folders that the caller made."""
+    files, location = _located(spark, path)
+    files.delete(location, True)

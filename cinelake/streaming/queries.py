@@ -62,6 +62,33 @@ def sliding_movie_ratings(
     )
 
 
+def hot_movie_alerts(events: DataFrame, factor: int = 10, hour_minutes: int = 60, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Minutes in which a movie is watched more than ``factor`` times as often as on average in the hour before.
+
+    Two chained windows: watches are counted by minute first, and only those
+    counts, one row a minute however popular the movie, enter the sliding window
+    of the minute and its ``hour_minutes`` minutes before. Minutes without
+    watches count as 0 in the mean and raise no alert themselves.
+    """
+    minutes = (
+        events.filter(F.col("event_type") == F.lit(WATCH))
+        .withWatermark("timestamp", delay)
+        .groupBy("movie_id", F.window("timestamp", "1 minute").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("movie_id", F.window_time("minute").alias("at"), "n")
+    )
+    last = F.unix_seconds("w.end") - F.unix_seconds("at") <= 60
+    span = F.window("at", f"{hour_minutes + 1} minutes", "1 minute").alias("w")
+    spans = minutes.select("movie_id", "n", "at", span)
+    counts = spans.groupBy("movie_id", "w").agg(
+        F.sum(F.when(last, F.col("n"))).alias("watches"), F.coalesce(F.sum(F.when(~last, F.col("n"))), F.lit(0)).alias("before")
+    )
+    # Whole numbers on both sides: equality is exact and raises no alert.
+    hot = counts.filter(F.col("watches") * hour_minutes > F.col("before") * factor)
+    start = F.timestamp_seconds(F.unix_seconds("w.end") - 60)
+    return hot.select("movie_id", start.alias("window_start"), "watches", (F.col("before") / hour_minutes).alias("trailing_mean"))
+
+
 def user_sessions(events: DataFrame, gap: str = "30 minutes", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Sessions per user: rows less than ``gap`` apart share one; ends at last row plus ``gap``."""
     return (

@@ -74,13 +74,16 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until any of ``queries`` ends, then stop the others (the job ends with its first query)."""
+def await_any(queries: list[StreamingQuery]) -> None:
+    """Block until any of ``queries`` ends, then stop the others (the job ends with its first query).
+
+    Other queries of the session, running or ended, make no difference.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-    spark.streams.resetTerminated()
     await_all(queries)

@@ -6,8 +6,12 @@ import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from cinelake.plans import streams
+from cinelake.schemas import FEED_RECORD_SCHEMA
+from cinelake.session import new_run_dir
+from cinelake.sinks.batches import Store, folder_store, once_per_batch, read_once
 from tests.conftest import rows_of, spark_rows
 from tests.feed_rules import decoded_feed
 
@@ -63,8 +67,12 @@ def test_tumbling_counts(spark, folder):
 def test_sliding_ratings(spark, folder):
     rows = _timed(folder)
     rows = rows[rows.event_type == "rate"]
-    w = rows.timestamp.max() - DELAY if len(rows) else None
-    w = _timed(folder).timestamp.max() - DELAY
+    assert spark_rows(streams.stream_sliding_movie_ratings(spark, folder)) == _sliding_ratings(rows)
+
+
+def _sliding_ratings(rows):
+    """Windows of the ratings ``rows``; their own latest time sets the watermark."""
+    w = rows.timestamp.max() - DELAY
     expanded = []
     for m, ts, p in zip(rows.movie_id, rows.timestamp, rows.event_payload):
         base = ts.floor("min")
@@ -76,7 +84,60 @@ def test_sliding_ratings(spark, folder):
         end = s + datetime.timedelta(minutes=10)
         if end <= w:
             out.append((m, s, end, int(g.p.notna().sum()), _mean(g.p)))
-    assert spark_rows(streams.stream_sliding_movie_ratings(spark, folder)) == rows_of(pd.DataFrame(out))
+    return rows_of(pd.DataFrame(out))
+
+
+def test_watches_after_the_last_rating_close_no_window(spark, folder):
+    """Made-up records: an hour of watches follows the last rating, whose own window must stay open."""
+    at = lambda minute: datetime.datetime(2024, 3, 28, 12, minute)
+    rows = [(1, "rate", at(0)), (1, "rate", at(12)), (2, "watch", at(59))]
+    values = [f"7,{movie},{kind},5,{time:%Y-%m-%d %H:%M:%S}".encode() for movie, kind, time in rows]
+    records = [(0, i, time, value) for i, ((_, _, time), value) in enumerate(zip(rows, values))]
+    run = new_run_dir(spark, "late-watches")
+    spark.createDataFrame(records, FEED_RECORD_SCHEMA).coalesce(1).write.parquet(f"{run}/event_feed.parquet")
+    want = _sliding_ratings(pd.DataFrame([(m, t, 5) for m, kind, t in rows if kind == "rate"], columns=["movie_id", "timestamp", "event_payload"]))
+    assert spark_rows(streams.stream_sliding_movie_ratings(spark, run)) == want
+
+
+def test_hot_movies(spark, folder):
+    rows = _timed(folder)
+    rows = rows[rows.event_type == "watch"]
+    w, minute = rows.timestamp.max() - DELAY, datetime.timedelta(minutes=1)
+    counts = rows.groupby(["movie_id", rows.timestamp.dt.floor("min")]).size().to_dict()
+    out, equal = [], 0
+    for (movie, start), n in counts.items():
+        before = sum(counts.get((movie, start - k * minute), 0) for k in range(1, 61))
+        equal += 60 * n == 10 * before
+        if start + minute <= w and 60 * n > 10 * before:
+            out.append((movie, start, n, before / 60))
+    assert equal, "some minute must be exactly as busy as the limit"
+    assert spark_rows(streams.stream_hot_movie_alerts(spark, folder)) == rows_of(pd.DataFrame(out))
+
+
+def test_store_counts_each_batch_once(spark):
+    """Torn, repeated and parallel writes of batches, as a store that only appends keeps them."""
+    schema = StructType.fromDDL("n long")
+    store = folder_store(spark, new_run_dir(spark, "store"))
+    fails = [True, True]
+
+    def append(rows, table):
+        store.append(rows.limit(2) if fails else rows, table)
+        if fails:
+            fails.pop()
+            raise ConnectionError("made-up failure")
+
+    assert read_once(store, "numbers", schema).count() == 0
+    batch = spark.createDataFrame([(1,), (1,), (2,)], schema)
+    once_per_batch(Store(append, store.read), "numbers", "first")(batch, 0)
+    for query, batch_id in (("first", 0), ("first", 1), ("second", 0), ("second", 0)):
+        once_per_batch(store, "numbers", query)(batch, batch_id)
+    once_per_batch(store, "others", "first")(batch, 0)
+    counts = read_once(store, "numbers", StructType.fromDDL("n long, query string, batch long")).groupBy("query", "batch").count()
+    assert sorted(tuple(r) for r in counts.collect()) == [("first", 0, 3), ("first", 1, 3), ("second", 0, 3)]
+    fails += [True] * 3
+    with pytest.raises(ConnectionError):
+        once_per_batch(Store(append, store.read), "numbers", "first")(batch, 9)
+    assert read_once(store, "numbers", schema).count() == 9
 
 
 def test_user_sessions(spark, folder):
