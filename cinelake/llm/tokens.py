@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from cinelake.llm.words import split_words
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 _WORD_END = "</w>"
 _MARKS = ".,;:!?"
 
@@ -69,6 +69,14 @@ class TextEncoder:
                 self._flat = np.concatenate((self._flat, ids))
                 self._bounds = np.concatenate((self._bounds, self._bounds[-1] + np.cumsum(sizes, dtype=np.int32)))
 
+    def _places(self, units: pa.Array) -> np.ndarray:
+        """Where the ids of each of ``units`` are kept; new ones are encoded."""
+        coded = units.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [u for u in distinct if u not in self._known]:
+            self._learn(new)
+        return np.fromiter(map(self._known.__getitem__, distinct), np.int32, len(distinct))[np.asarray(coded.indices)]
+
     def _take(self, bounds: np.ndarray, flat: pa.Array, which: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The lists ``which`` of ``flat`` in a row, and where each begins."""
         lists = pa.ListArray.from_arrays(pa.array(bounds), flat).take(pa.array(which))
@@ -84,12 +92,13 @@ class TextEncoder:
             self._forget()
         # Letters and the marks after them are encoded apart by such tokenizers: two units for each word.
         stems = pc.ascii_rtrim(split.distinct, characters=_MARKS)
-        plain = pc.utf8_is_alpha(stems).to_pylist()
-        units = [u for w, s, p in zip(split.distinct.to_pylist(), stems.to_pylist(), plain) for u in ((s, w[len(s) :]) if p else (w, ""))]
-        if new := [u for u in dict.fromkeys(units) if u not in self._known]:
-            self._learn(new)
-        own = np.fromiter(map(self._known.__getitem__, units), np.int32, len(units))
-        flat, starts = self._take(self._bounds, pa.array(self._flat), own)
+        plain = pc.utf8_is_alpha(stems)
+        marked = pc.and_(plain, pc.not_equal(stems, split.distinct))
+        marks = pc.struct_field(pc.extract_regex(split.distinct.filter(marked), f"(?P<marks>[{_MARKS}]+)$"), "marks")
+        own = np.zeros((len(split.distinct), 2), np.int32)
+        own[:, 0] = self._places(pc.if_else(plain, stems, split.distinct))
+        own[np.asarray(marked), 1] = self._places(marks)
+        flat, starts = self._take(self._bounds, pa.array(self._flat), own.ravel())
         flat, starts = self._take(starts[::2].astype(np.int32), flat, split.codes)
         return np.asarray(flat), starts[split.starts]
 
