@@ -19,7 +19,7 @@ from cinelake.llm.licenses import read_texts, scan_licenses
 from cinelake.llm.neighbours import _plant, _probes, _with_length, nearest_neighbours
 from cinelake.llm.packing import packing_plan, pack_documents
 from cinelake.llm.queries import tokenizer_definition
-from cinelake.llm.repeats import remove_repeats
+from cinelake.llm.repeats import deal_out, remove_repeats
 from cinelake.llm.suffix_model import score_texts, spell_words
 from cinelake.llm.url_rules import judge_urls
 from cinelake.session import new_run_dir
@@ -74,7 +74,8 @@ def test_near_duplicates_equal_all_pairs(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
-def test_repeats_equal_a_scan_in_order(docs, texts, nothing):
+@pytest.mark.parametrize("part_suffixes", [1 << 21, 300, 20, 1])
+def test_repeats_equal_a_scan_in_order(docs, texts, nothing, part_suffixes):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         w = words_of(text, lower=False)
@@ -84,11 +85,23 @@ def test_repeats_equal_a_scan_in_order(docs, texts, nothing):
                 gone[p : p + 20] = [True] * 20
             seen.add(window)
         expected[i] = (len(w), sum(gone), [x for x, g in zip(w, gone) if not g], "c")
-    rows = remove_repeats(docs, carry=["carried"]).collect()
+    rows = remove_repeats(docs, carry=["carried"], part_suffixes=part_suffixes).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], words_of(r["text"], False), r["carried"]) for r in rows} == expected
     assert remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_of_very_many_texts_stays_in_the_first(spark):
+    passage = " ".join(f"p{k}" for k in range(30))
+    # Every text has words of its own around the passage.
+    rows = [(i, f"a{i} b{i} {passage} c{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    parts = deal_out(docs, 20, 1000)
+    # Each of the passage's 11 windows is a node too common for one part.
+    assert len(parts.nodes) == 11 and set(parts.first_doc) == {0}
+    found = {r["doc_id"]: r["n_removed"] for r in remove_repeats(docs, part_suffixes=1000).collect()}
+    assert found == {i: 30 if i else 0 for i in range(3000)}
+
+
 def test_ids_come_back_as_the_tokenizer_gives_them(spark, docs, texts, nothing):
     definition = tokenizer_definition()
     tokenizer, start, expected = Tokenizer.from_str(definition), 0, {}
