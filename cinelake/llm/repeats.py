@@ -265,7 +265,10 @@ def remove_repeats(documents: DataFrame, length: int = 20, carry: Sequence[str]
     of them counts as earlier than another. Rows without an id never take part
     and keep their text. An empty table gives no rows.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    # A cast to the type a column has already would make the two shuffles of texts look different to Spark.
+    kinds = dict(documents.dtypes)
+    named = [F.col(c) if kinds[c] == kind else F.col(c).cast(kind) for c, kind in (("doc_id", "bigint"), ("text", "string"))]
+    docs = documents.select(*named, F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     known = docs.where("doc_id is not null and text is not null")
     parts = deal_out(known.select("doc_id", "text"), length, part_suffixes)
     keys = known.select("doc_id", "text").mapInArrow(_representatives(length), "key long, doc_id long")
