@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import Words, mix, runs_hash, signed, slices, split_words
+from cinelake.llm.words import Words, hash_words, mix, runs_hash, signed, slices, split_words
 
 GROUP = 5
 PART_SUFFIXES = 1 << 21
@@ -107,7 +107,14 @@ def _prefix_counts(length: int, common: dict[int, np.ndarray], size: int) -> Cal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             split = split_words(part.column("text"))
-            hashes, at = split.hashes(), _starts(split, length)
+            at = _starts(split, length)
+            if size == 1:
+                # Words are numbered already, so counting needs no sort.
+                n = np.bincount(split.codes[at], minlength=len(split.distinct))
+                prefix, n = runs_hash(hash_words(split.distinct), 1)[n > 0], n[n > 0]
+                yield pa.record_batch([pa.array(signed(prefix)), pa.array(n), *[pa.nulls(len(n), pa.int64())] * 2], ["prefix", "n", "doc_id", "start"])
+                continue
+            hashes = split.hashes()
             for shorter, prefixes in common.items():
                 at = at[np.isin(runs_hash(hashes, shorter)[at], prefixes)]
             text = np.searchsorted(split.starts, at, "right") - 1
@@ -201,7 +208,10 @@ def _suffixes(length: int, parts: Parts) -> Callable[[Iterator[pa.RecordBatch]],
 
 def _later(path: np.ndarray, more: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Whether a suffix hangs below the same node as an earlier one; ``path`` and ``more`` name the node."""
-    order = np.lexsort((start, doc, more, path))
+    step = np.diff(doc)
+    # Texts of one slice mostly come in order; then a stable sort by path keeps the earliest first.
+    in_order = bool(np.all((step > 0) | ((step == 0) & (np.diff(start) >= 0))))
+    order = np.lexsort((more, path) if in_order else (start, doc, more, path))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(path[order]) != 0) | (np.diff(more[order]) != 0)
     lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -234,7 +244,7 @@ def _without_spans(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 change = np.bincount(first, minlength=counts[i] + 1) - np.bincount(last + length, minlength=counts[i] + 1)
                 gone = np.cumsum(change)[:-1] > 0
                 removed[i] = gone.sum()
-                texts[i] = _cut(texts[i].encode(), gone).decode()
+                texts[i] = _cut(texts[i].encode(), gone).decode() if removed[i] < counts[i] else ""
             yield pa.record_batch(
                 [part.column("doc_id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed), part.column("carried")],
                 ["doc_id", "text", "n_words", "n_removed", "carried"],
