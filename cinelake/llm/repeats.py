@@ -95,8 +95,12 @@ def _representatives(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             lowest = np.zeros(len(groups) - width + 1, np.uint64)
             lowest[starts] = _sliding(np.minimum, groups, width)[starts]
             at = np.flatnonzero(_sliding(np.maximum, np.pad(lowest, width - 1), width) == groups)
-            ids = np.asarray(part.column("doc_id"), dtype=np.int64)
-            yield pa.record_batch([pa.array(signed(groups[at])), pa.array(ids[np.searchsorted(split.starts, at, "right") - 1])], ["key", "doc_id"])
+            doc = np.asarray(part.column("doc_id"), dtype=np.int64)[np.searchsorted(split.starts, at, "right") - 1]
+            # 1 or 2: the first of a slice, alone or with others. The others are known to repeat and are spread by their text.
+            _, first, n = np.unique(groups[at], return_index=True, return_counts=True)
+            spread = 3 + doc % 1024
+            spread[first] = np.minimum(n, 2)
+            yield pa.record_batch([pa.array(signed(groups[at])), pa.array(doc), pa.array(spread)], ["key", "doc_id", "spread"])
 
     return run
 
@@ -281,8 +285,9 @@ def remove_repeats(documents: DataFrame, length: int = 20, carry: Sequence[str]
     docs = documents.select(*named, F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     known = docs.where("doc_id is not null and text is not null")
     parts = deal_out(known.select("doc_id", "text"), length, part_suffixes)
-    keys = known.select("doc_id", "text").mapInArrow(_representatives(length), "key long, doc_id long")
-    again = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    keys = known.select("doc_id", "text").mapInArrow(_representatives(length), "key long, doc_id long, spread long")
+    same = Window.partitionBy("key", F.greatest("spread", F.lit(2)))
+    again = keys.withColumn("n", F.sum(F.least("spread", F.lit(2))).over(same)).where("n > 1")
     again = again.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     # Both joins take the same columns of the same rows, so that Spark moves the texts once for the two.
     leaves = known.join(again, "doc_id").mapInArrow(_suffixes(length, parts), "part int, leaves binary, spans binary")
