@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cinelake.llm.decontaminate import common_subsequence, find_benchmark_items
 from cinelake.llm.id_store import PerfectHash, read_ids, write_ids
-from cinelake.llm.jaccard import near_duplicates
+from cinelake.llm.jaccard import near_duplicates, sketch_keys
 from cinelake.llm.language import LanguageModel, identify_languages, train_language_model
 from cinelake.llm.licenses import read_texts, scan_licenses
 from cinelake.llm.neighbours import _plant, _probes, _with_length, nearest_neighbours
@@ -74,6 +74,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_only_similar_sets_share_a_sketch_key():
+    pick = np.random.default_rng(3)
+    keys = []
+    for size in [*range(5, 60)] * 10:
+        own = np.unique(pick.integers(0, 2**64, size, np.uint64))
+        near = np.sort(np.append(own[1:], pick.integers(0, 2**64, 1, np.uint64))) if size > 9 else own[1:]
+        keys.append(np.unique(sketch_keys(own, 80)))
+        assert len(np.intersect1d(keys[-1], sketch_keys(near, 80)))
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
 @pytest.mark.parametrize("part_suffixes", [1 << 21, 300, 20, 1])
 def test_repeats_equal_a_scan_in_order(docs, texts, nothing, part_suffixes):
     seen, expected = set(), {}
