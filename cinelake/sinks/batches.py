@@ -53,6 +53,7 @@ def once_per_batch(store: Store, table: str, query: str, tries: int = 3) -> Call
     """A ``foreachBatch`` handler that adds each micro-batch to ``table``, however often it is repeated.
 
     A write that fails is tried again, ``tries`` times in all, before the query ends with its error.
+    The batch is computed once for all of them.
 
     ``query`` tells the batches of one query from those of others; its checkpoint
     folder serves well, since a query that starts anew there counts batches from 0.
@@ -65,12 +66,16 @@ def once_per_batch(store: Store, table: str, query: str, tries: int = 3) -> Call
         store.append(batch.sparkSession.createDataFrame([(table, query, batch_id, attempt)], _FINISHED_SCHEMA), FINISHED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for left in reversed(range(tries)):
-            try:
-                return attempt_write(batch, batch_id)
-            except Exception:
-                if not left:
-                    raise
+        batch = batch.persist()
+        try:
+            for left in reversed(range(tries)):
+                try:
+                    return attempt_write(batch, batch_id)
+                except Exception:
+                    if not left:
+                        raise
+        finally:
+            batch.unpersist()
 
     return write
 

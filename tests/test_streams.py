@@ -140,6 +140,26 @@ def test_store_counts_each_batch_once(spark):
     assert read_once(store, "numbers", schema).count() == 9
 
 
+def test_a_batch_written_again_is_computed_once(spark):
+    store, computed = folder_store(spark, new_run_dir(spark, "store")), spark.sparkContext.accumulator(0)
+    fails = [True, True]
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def append(rows, table):
+        store.append(rows, table)
+        if fails:
+            fails.pop()
+            raise ConnectionError("made-up failure")
+
+    once_per_batch(Store(append, store.read), "numbers", "first")(spark.range(40).mapInArrow(count, "id long"), 0)
+    assert read_once(store, "numbers", StructType.fromDDL("id long")).count() == 40
+    assert computed.value == 40
+
+
 def test_user_sessions(spark, folder):
     rows = _timed(folder)
     w = rows.timestamp.max() - DELAY
