@@ -25,6 +25,14 @@ def with_chunk(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     )
 
 
+def by_chunk(df: DataFrame, key: str = "user_id", ts: str = "timestamp") -> DataFrame:
+    """:func:`with_chunk` with the rows of each (key, day) brought together.
+
+    Groupings and windows within a chunk, whatever other columns they have, then need no further shuffle.
+    """
+    return with_chunk(df, ts).repartition(key, _DAY)
+
+
 def previous_second(df: DataFrame, key: str = "user_id") -> DataFrame:
     """Add ``_prev_sec``: the key's latest strictly earlier second (NULL for its first).
 

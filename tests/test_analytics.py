@@ -75,3 +75,12 @@ def test_sessions_cross_midnight_and_exact_gaps(spark):
                 movies.add(movie)
         want.append((user, start, last + gap, n, len(movies)))
     assert got == sorted(want)
+
+
+def _shuffles(result):
+    return result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_gaps_shuffle_the_history_once(spark, small):
+    # Twice for the rows, which adaptive execution reuses, and once for the summary of days.
+    assert _shuffles(analytics.user_event_gaps(spark, small)) <= 3
