@@ -84,3 +84,8 @@ def _shuffles(result):
 def test_gaps_shuffle_the_history_once(spark, small):
     # Twice for the rows, which adaptive execution reuses, and once for the summary of days.
     assert _shuffles(analytics.user_event_gaps(spark, small)) <= 3
+
+
+def test_sessions_shuffle_the_history_once(spark, small):
+    # As for gaps, and twice for the sessions with their distinct movies.
+    assert _shuffles(analytics.user_sessions(spark, small)) <= 5
