@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from cinelake.llm.decontaminate import common_subsequence, find_benchmark_items
 from cinelake.llm.id_store import PerfectHash, read_ids, write_ids
-from cinelake.llm.jaccard import near_duplicates, sketch_keys
+from cinelake.llm.jaccard import _least_difference, _places, near_duplicates, sketch_keys
 from cinelake.llm.language import LanguageModel, identify_languages, train_language_model
 from cinelake.llm.licenses import read_texts, scan_licenses
 from cinelake.llm.neighbours import _plant, _probes, _with_length, nearest_neighbours
@@ -85,6 +85,19 @@ def test_only_similar_sets_share_a_sketch_key():
     assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
 
 
+def test_sketches_tell_long_texts_apart_and_never_overstate_a_difference():
+    pick = np.random.default_rng(4)
+    for size in (1, 9, 300, 5000, 90_000):
+        own = np.unique(pick.integers(0, 2**64, size, np.uint64))
+        for kept in (size, size * 9 // 10, size * 3 // 5, 0):
+            other = np.unique(np.append(own[:kept], pick.integers(0, 2**64, size * 6 // 5 - kept, np.uint64)))
+            differ = len(np.setxor1d(own, other))
+            least = _least_difference(*(np.frombuffer(_places(x), np.uint64) for x in (own, other)))
+            assert least <= differ
+            # Sets of 80 % similarity differ in a ninth of their members.
+            assert kept > size * 3 // 5 or size < 9 or 9 * least > len(own) + len(other)
+
+
 @pytest.mark.parametrize("part_suffixes", [1 << 21, 300, 20, 1])
 def test_repeats_equal_a_scan_in_order(docs, texts, nothing, part_suffixes):
     seen, expected = set(), {}
