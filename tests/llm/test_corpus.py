@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from cinelake.llm import suffix_tree
 from cinelake.llm.decontaminate import common_subsequence, find_benchmark_items
 from cinelake.llm.id_store import PerfectHash, read_ids, write_ids
 from cinelake.llm.jaccard import _least_difference, _places, near_duplicates, sketch_keys
@@ -345,3 +346,14 @@ def test_kept_words_digest_matches_the_text(spark, small):
     row = documents_without_repeats(spark, small).where("n_removed = 0").orderBy("doc_id").first()
     text = spark.read.parquet(f"{small}/documents.parquet").where(f"doc_id = {row['doc_id']}").first()["text"]
     assert row["kept_sha256"] == hashlib.sha256(b" ".join(text.encode().split())).hexdigest()
+
+
+def test_uncommon_runs_count_like_common_ones(spark, docs, monkeypatch):
+    training = docs.selectExpr("doc_id", "text", "doc_id % 5 > 0 training")
+    expected = {r["doc_id"]: r for r in score_texts(training).collect()}
+    monkeypatch.setattr(suffix_tree, "COMMON_RUNS", 5)
+    monkeypatch.setattr(suffix_tree, "PART_RUNS", 500)
+    found = {r["doc_id"]: r for r in score_texts(training).collect()}
+    assert found.keys() == expected.keys()
+    for doc_id, row in found.items():
+        assert tuple(row) == pytest.approx(tuple(expected[doc_id]), rel=1e-9)
