@@ -6,12 +6,14 @@ import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.plans import streams
-from cinelake.schemas import FEED_RECORD_SCHEMA
+from cinelake.schemas import EVENT_SCHEMA, FEED_RECORD_SCHEMA
 from cinelake.session import new_run_dir
 from cinelake.sinks.batches import Store, folder_store, once_per_batch, read_once
+from cinelake.sources.tables import read_events
 from tests.conftest import rows_of, spark_rows
 from tests.feed_rules import decoded_feed
 
@@ -211,6 +213,20 @@ def test_history_replay(spark, folder):
     assert spark_rows(streams.history_stream_replay(spark, folder)) == _second_averages(e, "user_id")
 
 
+def test_a_history_replayed_in_slices_keeps_every_second(spark, folder):
+    events = read_events(spark, folder)
+    run = new_run_dir(spark, "replay-slices")
+    found = streams.replay_in_time_order(events.orderBy(F.desc("timestamp")), run, slice_rows=events.count() // 5)
+    assert spark_rows(found) == spark_rows(streams.history_stream_replay(spark, folder))
+    triggers = spark.read.text(f"{run}/_checkpoint/offsets").select(F.input_file_name()).distinct().count()
+    assert triggers >= 5
+
+
+def test_a_history_without_timed_events_replays_to_no_rows(spark):
+    events = spark.createDataFrame([(1, 2, "rate", 5.0, None)], EVENT_SCHEMA)
+    assert streams.replay_in_time_order(events, new_run_dir(spark, "replay-none")).count() == 0
+
+
 def test_stream_tables_and_job(spark, folder):
     users = spark_rows(streams.stream_user_averages_table(spark, folder))
     expected_users = [(u, t, None if a is None else round(a), ts) for u, t, ts, a in _second_averages(_timed(folder), "user_id")]
