@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from cinelake.llm import suffix_tree
 from cinelake.llm.decontaminate import common_subsequence, find_benchmark_items
 from cinelake.llm.id_store import PerfectHash, read_ids, write_ids
-from cinelake.llm.jaccard import _least_difference, _places, near_duplicates, sketch_keys
+from cinelake.llm.jaccard import _least_difference, _parities, _places, near_duplicates, sketch_keys
 from cinelake.llm.language import LanguageModel, identify_languages, train_language_model
 from cinelake.llm.licenses import read_texts, scan_licenses
 from cinelake.llm.neighbours import _plant, _probes, _with_length, nearest_neighbours
@@ -99,6 +99,16 @@ def test_sketches_tell_long_texts_apart_and_never_overstate_a_difference():
             assert kept > size * 3 // 5 or size < 9 or 9 * least > len(own) + len(other)
 
 
+def test_short_sketches_tell_apart_texts_that_share_two_thirds():
+    pick = np.random.default_rng(6)
+    for _ in range(50):
+        # Of 390 members each, 322 are common: a similarity of 70 %.
+        both, one, other = (pick.integers(0, 2**64, n, np.uint64) for n in (322, 68, 68))
+        a, b = (np.array(_parities(np.append(both, x)), np.int64).view(np.uint64) for x in (one, other))
+        differ = int(np.bitwise_count(a ^ b).sum())
+        assert 9 * differ > 780 and differ <= 136
+
+
 @pytest.mark.parametrize("part_suffixes", [1 << 21, 300, 20, 1])
 def test_repeats_equal_a_scan_in_order(docs, texts, nothing, part_suffixes):
     seen, expected = set(), {}
