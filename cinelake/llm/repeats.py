@@ -224,15 +224,29 @@ def _later(path: np.ndarray, more: np.ndarray, doc: np.ndarray, start: np.ndarra
     return later
 
 
-def _repeats_of_part(table: pa.Table) -> pa.Table:
-    """``doc_id, spans`` of one part of the tree: first and last start of repeated windows, packed for each text."""
-    path, more, doc, start = _unpack([x for x in table.column("leaves").to_pylist() if x], _LEAF)
-    later = _later(path, more, doc, start)
-    known = _unpack([x for x in table.column("spans").to_pylist() if x], _SPAN)
-    doc, first, last = (np.concatenate(x) for x in zip((doc[later], start[later], start[later]), known))
+def _repeats_of_part(ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """Repeated windows of one part of the tree, packed for each of ``ranges`` ranges of texts: a text has some in many parts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        path, more, doc, start = _unpack([x for x in table.column("leaves").to_pylist() if x], _LEAF)
+        later = _later(path, more, doc, start)
+        known = _unpack([x for x in table.column("spans").to_pylist() if x], _SPAN)
+        doc, first, last = (np.concatenate(x) for x in zip((doc[later], start[later], start[later]), known))
+        place = (mix(doc.view(np.uint64)) % np.uint64(ranges)).astype(np.int32)
+        order = np.argsort(place, kind="stable")
+        rows = np.split(order, np.flatnonzero(np.diff(place[order])) + 1) if len(doc) else []
+        packed = [_pack(doc[r], first[r], last[r]) for r in rows]
+        return pa.table({"range": pa.array([place[r[0]] for r in rows], pa.int32()), "spans": pa.array(packed, pa.binary())})
+
+    return run
+
+
+def _spans_of_texts(table: pa.Table) -> pa.Table:
+    """``doc_id, spans`` of one range of texts: first and last start of repeated windows, packed for each text."""
+    doc, first, last = _unpack(table.column("spans").to_pylist(), _SPAN)
     order = np.argsort(doc, kind="stable")
     doc, spans = doc[order], np.stack((first[order], last[order]), axis=1).astype("<i4")
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(doc)) + 1)) if len(doc) else np.zeros(0, int)
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(doc)) + 1))
     ends = np.concatenate((cuts, [len(doc)])).astype(np.int32) * 8
     packed = pa.BinaryArray.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(spans.tobytes())])
     return pa.table({"doc_id": pa.array(doc[cuts], pa.int64()), "spans": packed})
@@ -244,7 +258,7 @@ def _without_spans(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             split = split_words(part.column("text"))
             texts, counts, removed = part.column("text").to_pylist(), np.diff(split.starts), np.zeros(len(part), np.int64)
             for i in np.flatnonzero(np.asarray(part.column("spans").is_valid())):
-                first, last = np.frombuffer(b"".join(part.column("spans")[int(i)].as_py()), "<i4").reshape(-1, 2).T
+                first, last = np.frombuffer(part.column("spans")[int(i)].as_py(), "<i4").reshape(-1, 2).T
                 change = np.bincount(first, minlength=counts[i] + 1) - np.bincount(last + length, minlength=counts[i] + 1)
                 gone = np.cumsum(change)[:-1] > 0
                 removed[i] = gone.sum()
@@ -291,9 +305,9 @@ def remove_repeats(documents: DataFrame, length: int = 20, carry: Sequence[str]
     again = again.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     # Both joins take the same columns of the same rows, so that Spark moves the texts once for the two.
     leaves = known.join(again, "doc_id").mapInArrow(_suffixes(length, parts), "part int, leaves binary, spans binary")
-    spans = leaves.groupBy("part").applyInArrow(_repeats_of_part, "doc_id long, spans binary")
-    spans = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-    rest = docs.where("doc_id is null or text is null").withColumn("spans", F.lit(None).cast("array<binary>"))
+    spans = leaves.groupBy("part").applyInArrow(_repeats_of_part(parts.count), "range int, spans binary")
+    spans = spans.groupBy("range").applyInArrow(_spans_of_texts, "doc_id long, spans binary")
+    rest = docs.where("doc_id is null or text is null").withColumn("spans", F.lit(None).cast("binary"))
     marked = known.join(spans, "doc_id", "left").unionByName(rest)
     carried = docs.schema["carried"].dataType.simpleString()
     kind = f"doc_id long, text string, n_words long, n_removed long, carried {carried}"

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,7 +21,7 @@ from cinelake.llm.licenses import read_texts, scan_licenses
 from cinelake.llm.neighbours import _plant, _probes, _with_length, nearest_neighbours
 from cinelake.llm.packing import packing_plan, pack_documents
 from cinelake.llm.queries import tokenizer_definition
-from cinelake.llm.repeats import deal_out, remove_repeats
+from cinelake.llm.repeats import _pack, _repeats_of_part, _spans_of_texts, deal_out, remove_repeats
 from cinelake.llm.suffix_model import score_texts, spell_words
 from cinelake.llm.url_rules import judge_urls
 from cinelake.session import new_run_dir
@@ -109,6 +110,17 @@ def test_short_sketches_tell_apart_texts_that_share_two_thirds():
         assert 9 * differ > 780 and differ <= 136
 
 
+def test_a_part_gives_one_row_for_each_range_of_texts():
+    doc = np.repeat(np.arange(500), 2)
+    start = np.tile(np.array([3, 8], "<i4"), 500)
+    leaves = _pack(np.tile(np.array([11, 12], "<u8"), 500), np.zeros(1000, "<u4"), doc, start)
+    packed = _repeats_of_part(4)(pa.table({"leaves": [leaves], "spans": pa.array([None], pa.binary())}))
+    assert sorted(packed["range"].to_pylist()) == [0, 1, 2, 3]
+    found = pa.concat_tables(_spans_of_texts(packed.slice(i, 1)) for i in range(4)).to_pylist()
+    # The first text has each window first.
+    assert {r["doc_id"]: np.frombuffer(r["spans"], "<i4").tolist() for r in found} == {i: [3, 3, 8, 8] for i in range(1, 500)}
+
+
 @pytest.mark.parametrize("part_suffixes", [1 << 21, 300, 20, 1])
 def test_repeats_equal_a_scan_in_order(docs, texts, nothing, part_suffixes):
     seen, expected = set(), {}
